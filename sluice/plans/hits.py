@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.patterns import find_all
 from sluice.functions.scalars import epoch_seconds, epoch_to_text, parse_int
+from sluice.operators.inference import with_inferred_types
 from sluice.operators.windows import running_max
 from sluice.plans.landing import data_files, header_layouts, match_headers, parse_hits
 from sluice.sources.tables import read_table
@@ -147,6 +148,18 @@ def url_digit_runs(spark: SparkSession, root: str) -> DataFrame:
     return hits.select("file_key", "line_no", find_all("page_url", "[0-9]+").alias("runs"))
 
 
+def infer_hit_column_types(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed hits with each text field converted to the narrowest type all its values fit.
+
+    Types are inferred from the values with one aggregate pass (integers, doubles, booleans,
+    timestamps, else text); values that do not fit become NULL.
+    """
+    from sluice.plans.landing import HIT_COLUMNS
+
+    hits = parsed_hits(spark, root, keep=("line_no",))
+    return with_inferred_types(hits, list(HIT_COLUMNS))
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 
 PARSED_HITS_SQL = r"""

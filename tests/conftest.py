@@ -6,9 +6,6 @@ The folder holding the ``sf0.001``, ``sf0.01`` and ``sf0.1`` table sets is taken
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import sys
 import tempfile
@@ -58,51 +55,3 @@ def sf0001(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
     return os.path.join(data_root, "odd")
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return float(f"{v:.9g}")
-    if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None).isoformat(sep=" ")
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def normalized_rows(rows) -> list:
-    out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=repr)
-
-
-def duckdb_rows(sql: str, table_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    for f in os.listdir(table_dir):
-        if f.endswith(".parquet"):
-            name = f[: -len(".parquet")]
-            con.execute(
-                f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(table_dir, f)}')")
-    con.execute("SET TimeZone='UTC'")
-    return con.execute(sql).fetchall()
-
-
-def assert_matches_sql(df, sql: str, table_dir: str) -> None:
-    got = normalized_rows(df.collect())
-    want = normalized_rows(duckdb_rows(sql, table_dir))
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"first difference:\n spark  {g}\n duckdb {w}"

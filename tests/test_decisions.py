@@ -10,7 +10,7 @@ import re
 import xml.etree.ElementTree as ET
 
 import pytest
-from conftest import assert_matches_sql, duckdb_rows, normalized_rows
+from sql_compare import assert_matches_sql, duckdb_rows, normalized_rows
 
 from sluice.functions.xml_columns import parse_decision, prepare_decision
 from sluice.plans import decisions, reason_profiles

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import assert_matches_sql, duckdb_rows, normalized_rows
+from sql_compare import assert_matches_sql, duckdb_rows, normalized_rows
 
 from sluice.plans import invoices as inv
 
