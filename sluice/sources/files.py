@@ -19,13 +19,15 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
              header: bool = False, sep: str = ",", date_format: str | None = None) -> DataFrame:
     """CSV under a declared schema, or as positional string columns ``_c0, _c1, ...``.
 
-    Quotes are doubled inside quoted values, white space around values is kept and an empty
-    quoted value reads as the empty string, the counterpart of :func:`sluice.sinks.writers.write_csv`.
+    Quotes are doubled inside quoted values and white space around values is kept. An unquoted
+    empty field reads as NULL and a quoted empty one (``""``) as the empty string: the counterpart
+    of :func:`sluice.sinks.writers.write_csv`. (The parser reports unquoted empty fields with a
+    NUL-character marker that is then mapped to NULL, so empty text is never taken for NULL.)
     """
     reader = (spark.read.option("header", header).option("sep", sep)
               .option("quote", '"').option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("nullValue", "").option("emptyValue", ""))
+              .option("nullValue", "\u0000").option("emptyValue", ""))
     if date_format:
         reader = reader.option("dateFormat", date_format)
     if schema is not None:
