@@ -48,22 +48,9 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix
     return left.join(renamed, cond, "left").drop(*[prefix + c for c in keys])
 
 
-def order_buckets(
-    df: DataFrame,
-    by: Sequence[str],
-    order_key: Column,
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
-    bucket_col: str = "_bucket",
-) -> DataFrame:
-    """Add ``bucket_col``, a bucket number that never decreases with ``order_key`` in a group.
-
-    ``order_key`` must be integral. A group with ``m > bucket_rows`` rows has its key range cut
-    into ``ceil(m / bucket_rows)`` equal-width ranges; smaller groups, and rows with a NULL key,
-    stay in bucket 0.
-    """
-    by = list(by)
-    keyed = df.withColumn("_okey", order_key.cast("long"))
-    stats = (
+def _bucket_bounds(keyed: DataFrame, by: Sequence[str], bucket_rows: int) -> DataFrame:
+    """Key minimum and bucket width of every group with more than ``bucket_rows`` rows."""
+    return (
         keyed.groupBy(*by)
         .agg(F.min("_okey").alias("_kmin"), F.max("_okey").alias("_kmax"),
              F.count(F.lit(1)).alias("_n"))
@@ -78,16 +65,35 @@ def order_buckets(
         )
         .select(*by, "_kmin", "_width")
     )
+
+
+def order_buckets(
+    df: DataFrame,
+    by: Sequence[str],
+    order_key: Column,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    bucket_col: str = "_bucket",
+) -> DataFrame:
+    """Add ``bucket_col``, a bucket number that never decreases with ``order_key`` in a group.
+
+    ``order_key`` must be integral. A group with ``m > bucket_rows`` rows has its key range cut
+    into ``ceil(m / bucket_rows)`` equal-width ranges; smaller groups, and rows with a NULL key,
+    stay in bucket 0. Finding the large groups is one aggregate over the group and key columns.
+    """
+    by = list(by)
+    keyed = df.withColumn("_okey", order_key.cast("long"))
+    bounds = _bucket_bounds(keyed, by, bucket_rows)
     if by:
-        keyed = _join_on_keys(keyed, F.broadcast(stats), by, "_bk_")
+        keyed = _join_on_keys(keyed, F.broadcast(bounds), by, "_bk_")
     else:
-        rows = stats.collect()
+        rows = bounds.collect()
         kmin = rows[0]["_kmin"] if rows else None
         width = rows[0]["_width"] if rows else None
         keyed = keyed.withColumns({"_kmin": F.lit(kmin).cast("long"),
                                    "_width": F.lit(width).cast("long")})
     bucket = F.coalesce(F.expr("(_okey - _kmin) div _width"), F.lit(0).cast("long"))
-    return keyed.withColumn(bucket_col, bucket).drop("_okey", "_kmin", "_width")
+    return keyed.withColumns({bucket_col: bucket, "_split": F.col("_width").isNotNull()}) \
+        .drop("_okey", "_kmin", "_width")
 
 
 def running_max(
@@ -105,34 +111,25 @@ def running_max(
     result does not depend on how ties are broken. ``bucket_key`` is an integral expression that
     never decreases along ``order_by`` (for example event time in seconds). It only decides how a
     large group is cut and does not change the result.
+
+    The running maximum inside a bucket and the bucket's own maximum come from one window stage;
+    the bucket maxima of split groups (at most ``N / bucket_rows`` buckets beyond the first ones)
+    give each bucket the maximum of all earlier buckets. Both uses read the same shuffle.
     """
     by = _as_list(by)
     b = order_buckets(df, by, bucket_key, bucket_rows)
-    w_local = Window.partitionBy(*by, "_bucket").orderBy(*order_by)
-    b = b.withColumn("_local_max", F.max(col).over(w_local))
-    # Buckets beyond 0 exist only in large groups; their maxima form a table of at most
-    # N / bucket_rows rows per distinct bucket, plus bucket 0 of those same groups.
-    split_groups = b.where(F.col("_bucket") > 0).select(*by).distinct()
-    per_bucket = (
-        _semi_join_null_safe(b, split_groups, by)
-        .groupBy(*by, "_bucket").agg(F.max(col).alias("_bucket_max"))
-    )
+    keys = by + ["_bucket"]
+    w = b.withColumns({
+        "_local_max": F.max(col).over(Window.partitionBy(*keys).orderBy(*order_by)),
+        "_bucket_max": F.max(col).over(Window.partitionBy(*keys)),
+    })
+    per_bucket = w.where(F.col("_split")).select(*keys, "_bucket_max").distinct()
     w_prev = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = (per_bucket.withColumn("_carry", F.max("_bucket_max").over(w_prev))
-             .where(F.col("_carry").isNotNull()).select(*by, "_bucket", "_carry"))
-    joined = _join_on_keys(b, F.broadcast(carry), by + ["_bucket"], "_ck_")
+             .where(F.col("_carry").isNotNull()).select(*keys, "_carry"))
+    joined = _join_on_keys(w, F.broadcast(carry), keys, "_ck_")
     return joined.withColumn(out, F.greatest("_local_max", "_carry")).drop(
-        "_local_max", "_carry", "_bucket")
-
-
-def _semi_join_null_safe(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    if not keys:
-        return df.where(F.lit(True))
-    renamed = keys_df.select(*[F.col(c).alias("_sk_" + c) for c in keys])
-    cond = F.lit(True)
-    for c in keys:
-        cond = cond & df[c].eqNullSafe(renamed["_sk_" + c])
-    return df.join(F.broadcast(renamed), cond, "left_semi")
+        "_local_max", "_bucket_max", "_carry", "_bucket", "_split")
 
 
 def trailing_rows(
@@ -165,6 +162,7 @@ def trailing_rows(
         "_cnt": F.count(F.lit(1)).over(Window.partitionBy(*keys)),
     })
     out_cols = [c for c in df.columns if c not in names] + names
+    b = b.drop("_split")
     if n == 1:
         return b.select(*out_cols)
     inner = b.where(F.col("_pos") >= n).select(*out_cols)

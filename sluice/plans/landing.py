@@ -109,11 +109,13 @@ def split_fields(
     """
     small = (broadcast_if_small(positions) if max_broadcast_rows is None
              else broadcast_if_small(positions, max_broadcast_rows))
-    parts = F.split(F.col("line"), "\t", -1)
-    joined = lines.where(~is_blank("line")).join(small, "object_key")
+    # Split once into an array column; later expressions index it instead of re-splitting.
+    split = lines.where(~is_blank("line")).select(
+        *keep, "object_key", F.split(F.col("line"), "\t", -1).alias("_parts"))
+    joined = split.join(small, "object_key")
     values = [
         F.when(F.col(f"_pos_{c}") > 0,
-               empty_to_null(F.get(parts, F.col(f"_pos_{c}") - 1))).alias(c)
+               empty_to_null(F.get(F.col("_parts"), F.col(f"_pos_{c}") - 1))).alias(c)
         for c in columns
     ]
     return joined.select(*keep, "file_key", *values)
