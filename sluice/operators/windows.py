@@ -233,3 +233,62 @@ def dense_rank_rows(df: DataFrame, by: Sequence[str], order_by: Sequence[Column]
                     out: str = "dense_rank") -> DataFrame:
     """Rank without gaps inside each group."""
     return df.withColumn(out, F.dense_rank().over(Window.partitionBy(*by).orderBy(*order_by)))
+
+
+# Bucket holding the NULL values of a split group, after every bucket of non-NULL values.
+_NULL_BUCKET = 1 << 62
+
+
+def rank_by_value(
+    df: DataFrame,
+    by: str | Sequence[str],
+    col: str,
+    descending: bool = True,
+    rank_out: str = "rank",
+    dense_out: str = "dense_rank",
+    max_out: str = "running_max",
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+) -> DataFrame:
+    """Rank, dense rank and running maximum of rows ordered by one numeric column per group.
+
+    Rows are ordered by ``col`` (descending by default) with NULLs last; equal values tie, and the
+    NULLs tie with each other. ``rank`` is 1 plus the rows ordered strictly before, ``dense_rank``
+    1 plus the distinct values ordered strictly before, and ``running_max`` the largest non-NULL
+    value from the group's first row up to this one.
+
+    A large group is cut into buckets of value ranges (its NULLs in a bucket of their own, last);
+    each bucket is ranked on its own, then offset by the row count, distinct-value count and
+    maximum of all earlier buckets. Equal values always share a bucket, so ties stay intact.
+    """
+    by = _as_list(by)
+    value = F.col(col)
+    key = (-value if descending else value).cast("long")
+    b = order_buckets(df, by, key, bucket_rows)
+    b = b.withColumn("_bucket", F.when(F.col("_split") & value.isNull(), F.lit(_NULL_BUCKET))
+                     .otherwise(F.col("_bucket")))
+    keys = by + ["_bucket"]
+    order = value.desc_nulls_last() if descending else value.asc_nulls_last()
+    w = Window.partitionBy(*keys).orderBy(order)
+    whole = Window.partitionBy(*keys)
+    b = b.withColumns({
+        "_lrank": F.rank().over(w),
+        "_ldense": F.dense_rank().over(w),
+        "_lmax": F.max(col).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "_bcount": F.count(F.lit(1)).over(whole),
+        "_bmax": F.max(col).over(whole),
+    }).withColumn("_bdistinct", F.max("_ldense").over(whole))
+    per_bucket = b.where(F.col("_split")).select(*keys, "_bcount", "_bdistinct", "_bmax").distinct()
+    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(
+        *keys,
+        F.sum("_bcount").over(before).alias("_rows_before"),
+        F.sum("_bdistinct").over(before).alias("_distinct_before"),
+        F.max("_bmax").over(before).alias("_max_before"),
+    ).where(F.col("_rows_before").isNotNull())
+    joined = _join_on_keys(b, F.broadcast(carry), keys, "_rk_")
+    return joined.withColumns({
+        rank_out: (F.col("_lrank") + F.coalesce("_rows_before", F.lit(0))).cast("int"),
+        dense_out: (F.col("_ldense") + F.coalesce("_distinct_before", F.lit(0))).cast("int"),
+        max_out: F.greatest("_lmax", "_max_before"),
+    }).drop("_bucket", "_split", "_lrank", "_ldense", "_lmax", "_bcount", "_bmax", "_bdistinct",
+            "_rows_before", "_distinct_before", "_max_before")

@@ -19,6 +19,7 @@ from sluice.functions.scalars import (change_case, contains_any, days_between, h
                                       trim_text)
 from sluice.operators import aggregates as agg
 from sluice.operators.relational import drop_nulls, fill_nulls, flag_and_filter, take_rows
+from sluice.operators.windows import DEFAULT_BUCKET_ROWS, rank_by_value
 from sluice.session import fresh_path, fresh_table_name
 from sluice.sinks.writers import write_csv, write_with_mode
 from sluice.sources.files import scan_csv
@@ -118,18 +119,19 @@ def _ranking_input(spark: SparkSession, root: str) -> DataFrame:
     return with_invoice_date(invoice_lines(spark, root)).where(F.col("CustomerId").isNotNull())
 
 
-def purchase_ranking_frames(lines: DataFrame) -> DataFrame:
+def purchase_ranking_frames(lines: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Rank, dense rank and running maximum of quantity per customer and day, as table operations.
 
-    The three window functions share one partitioning and ordering, so Spark sorts once.
+    Lines are ordered by quantity descending, NULLs last. A customer-day holding a large share of
+    all lines is ranked in value-range buckets (see :func:`sluice.operators.windows.rank_by_value`)
+    instead of in one task.
     """
-    w = Window.partitionBy("CustomerId", "date").orderBy(F.col("Quantity").desc_nulls_last())
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return lines.select(
-        "CustomerId", "date", "Quantity",
-        F.rank().over(w).alias("quantityRank"),
-        F.dense_rank().over(w).alias("quantityDenseRank"),
-        F.max("Quantity").over(running).alias("maxPurchaseQuantity"))
+    ranked = rank_by_value(lines.select("CustomerId", "date", "Quantity"), ["CustomerId", "date"],
+                           "Quantity", descending=True, rank_out="quantityRank",
+                           dense_out="quantityDenseRank", max_out="maxPurchaseQuantity",
+                           bucket_rows=bucket_rows)
+    return ranked.select("CustomerId", "date", "Quantity", "quantityRank", "quantityDenseRank",
+                         "maxPurchaseQuantity")
 
 
 PURCHASE_RANKING_VIEW_SQL = """
@@ -150,8 +152,9 @@ def purchase_ranking_sql(spark: SparkSession, lines: DataFrame) -> DataFrame:
     return spark.sql(PURCHASE_RANKING_VIEW_SQL.format(view=view))
 
 
-def purchase_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return purchase_ranking_frames(_ranking_input(spark, root))
+def purchase_ranking(spark: SparkSession, root: str,
+                     bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    return purchase_ranking_frames(_ranking_input(spark, root), bucket_rows)
 
 
 def purchase_ranking_via_sql(spark: SparkSession, root: str) -> DataFrame:

@@ -108,3 +108,10 @@ def test_normalize_descriptions(spark, odd_dir):
         assert r["initcap_desc"] == " ".join(w[:1].upper() + w[1:].lower() for w in d.split(" "))
     assert normalized_rows([(d,) for d in rows]) == normalized_rows(duckdb_rows(
         "SELECT DISTINCT Description FROM invoice_lines WHERE Description IS NOT NULL", odd_dir))
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_purchase_ranking_split_into_buckets(spark, data_root, tables):
+    root = f"{data_root}/{tables}"
+    assert_matches_sql(inv.purchase_ranking(spark, root, bucket_rows=2), inv.PURCHASE_RANKING_SQL,
+                       root)

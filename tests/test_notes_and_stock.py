@@ -126,3 +126,21 @@ def test_global_window_never_single_partition(spark, sf001):
         .executedPlan().toString()
     # The data rows are windowed per bucket; only the boundary table has a global window.
     assert "hashpartitioning(_bucket" in plan
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b"]),
+                               st.one_of(st.none(), st.integers(-5, 12))), max_size=40),
+       bucket_rows=st.integers(1, 6))
+def test_bucketed_rank_equals_plain_window(spark, rows, bucket_rows):
+    from pyspark.sql import Window
+
+    from sluice.operators.windows import rank_by_value
+
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = rank_by_value(df, "g", "v", bucket_rows=bucket_rows).select(
+        "g", "v", "rank", "dense_rank", "running_max").collect()
+    w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
+    want = df.select("g", "v", F.rank().over(w), F.dense_rank().over(w),
+                     F.max("v").over(w.rowsBetween(Window.unboundedPreceding, 0))).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
