@@ -238,3 +238,58 @@ def test_landing_from_files_matches_tables(spark, tmp_path):
         ("20240102-1", None, "b2", "c1", dt.date(2024, 1, 1)),
     ]
     assert listing.where("object_key LIKE '%.partial'").count() == 1
+
+
+def test_remaining_readers(spark, tmp_path):
+    # An XML file made up for the test, with a leading-zero code that must stay text.
+    _write(str(tmp_path / "x" / "orders.xml"),
+           "<orders><order><id>1</id><code>007</code></order><order><id>2</id></order></orders>")
+    xml = SRC.scan_xml(spark, str(tmp_path / "x"), "order", "id long, code string")
+    assert sorted(map(tuple, xml.collect())) == [(1, "007"), (2, None)]
+    series = SRC.generate_series(spark, 1, 100, partitions=4)
+    assert series.count() == 100 and series.agg(F.min("idx"), F.max("idx")).first() == (0, 99)
+    _write(str(tmp_path / "l" / "a" / "one.tsv"), "x")
+    _write(str(tmp_path / "l" / "b" / "two.tsv"), "yy")
+    _write(str(tmp_path / "l" / "b" / "skip.txt"), "z")
+    listed = SRC.list_files(spark, str(tmp_path / "l"), "*.tsv")
+    assert sorted((r.name, r.size_bytes) for r in listed.collect()) == [("one.tsv", 1), ("two.tsv", 2)]
+    text = SRC.scan_text(spark, str(tmp_path / "l" / "b" / "two.tsv")).collect()
+    assert text[0].value == "yy" and text[0].file_name == "two.tsv"
+    inferred = SRC.scan_csv_inferred(spark, str(tmp_path / "l" / "a" / "one.tsv"))
+    assert inferred.columns == ["_c0"]
+
+
+def test_projection_helpers(spark):
+    df = spark.createDataFrame([("US", "CA", 5)], "dest string, origin string, n long")
+    assert P.select_columns(df, "dest", F.col("n"), "n * 2 AS twice").columns == [
+        "dest", "n", "twice"]
+    assert P.select_expressions(df, "*", "n > 3 AS big").first().big is True
+    assert P.add_columns(df, one=F.lit(1)).columns[-1] == "one"
+    assert P.rename_columns(df, {"dest": "to"}).columns[0] == "to"
+    assert P.drop_columns(df, "origin", "n").columns == ["dest"]
+    nested = spark.createDataFrame([({"reason": ["a", "b"]},)], "r struct<reason: array<string>>")
+    assert P.select_nested(nested, "r.reason").first().r_reason == ["a", "b"]
+    assert P.repartition_rows(df, 3, ["dest"]).rdd.getNumPartitions() == 3
+    assert P.sort_rows(spark.createDataFrame([(2,), (None,), (1,)], "v int"),
+                       F.col("v").desc_nulls_last()).collect() == [Row(v=2), Row(v=1), Row(v=None)]
+    assert P.take_rows(spark.range(10), 3, [F.col("id").desc()]).collect() == [
+        Row(id=9), Row(id=8), Row(id=7)]
+    assert K.query_view(spark, df, "routes_view", "SELECT count(*) AS c FROM routes_view").first().c == 1
+
+
+def test_simple_aggregates_and_ranks(spark):
+    from sluice.operators.windows import dense_rank_rows, rank_rows
+
+    df = spark.createDataFrame([("x", 1), ("x", 1), ("x", 4), ("y", None)], "k string, q int")
+    assert A.distinct_rows(df, "k").count() == 2
+    assert {r.k: (r.q_min, r.q_max) for r in A.min_max(df, "q", "k").collect()} == {
+        "x": (1, 4), "y": (None, None)}
+    assert {r.k: r.q_avg for r in A.average(df, "q", "k").collect()} == {"x": 2.0, "y": None}
+    assert {r.k: r.q_count for r in A.group_count(df, "k", "q").collect()} == {"x": 3, "y": 0}
+    ranked = dense_rank_rows(rank_rows(df, ["k"], [F.col("q").desc()]), ["k"], [F.col("q").desc()])
+    assert sorted((r.k, r.q, r.rank, r.dense_rank) for r in ranked.where("k = 'x'").collect()) == [
+        ("x", 1, 2, 2), ("x", 1, 2, 2), ("x", 4, 1, 1)]
+    disp = A.dispersion(df, "q", "k").where("k = 'x'").first()
+    assert disp.var_pop == pytest.approx(2.0) and disp.var_samp == pytest.approx(3.0)
+    quant = A.approx_quantiles(spark.range(1, 101), "id", [0.5]).first()
+    assert quant.prob == 0.5 and abs(quant.value - 50) <= 1
