@@ -121,9 +121,14 @@ def parse_decision(c: ColumnOrName) -> Column:
     return _parse_decision_udf(_col(c))
 
 
-def split_well_formed(df: DataFrame, col: str, out: str = "decision") -> tuple[DataFrame, DataFrame]:
-    """Parse ``col`` once and split rows into (accepted with ``out`` struct, rejected)."""
-    parsed = df.where(F.col(col).isNotNull()).withColumn(out, parse_decision(prepare_decision(col)))
+def split_well_formed(df: DataFrame, col: str, out: str = "decision",
+                      prepared: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Parse ``col`` once and split rows into (accepted with ``out`` struct, rejected).
+
+    ``prepared`` says ``col`` already went through :func:`prepare_decision`.
+    """
+    doc = F.col(col) if prepared else prepare_decision(col)
+    parsed = df.where(F.col(col).isNotNull()).withColumn(out, parse_decision(doc))
     return parsed.where(F.col(f"{out}.ok")), parsed.where(~F.col(f"{out}.ok")).drop(out)
 
 

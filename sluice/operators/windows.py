@@ -143,10 +143,10 @@ def trailing_rows(
     """Aggregates over each row and the ``n - 1`` rows before it, per group, ordered by a unique key.
 
     ``aggregates(window)`` returns named aggregate columns over the given frame; ``order_col`` must
-    be integral and unique within a group. Inside a bucket the frame is evaluated directly. The
-    first ``n - 1`` rows of each bucket, whose frames may reach into earlier buckets, are evaluated
-    again over the boundary table (first and last ``n - 1`` rows of every bucket; at most
-    ``2 (n - 1)`` rows per bucket) and the two parts are concatenated, so no join is needed.
+    be integral and unique within a group. Inside a bucket the frame is evaluated directly. In
+    groups that were split, the first ``n - 1`` rows of each bucket, whose frames may reach into
+    earlier buckets, are evaluated again over the boundary table (first and last ``n - 1`` rows of
+    every bucket) and the two parts are concatenated, so no join is needed.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
@@ -162,13 +162,17 @@ def trailing_rows(
         "_cnt": F.count(F.lit(1)).over(Window.partitionBy(*keys)),
     })
     out_cols = [c for c in df.columns if c not in names] + names
-    b = b.drop("_split")
     if n == 1:
         return b.select(*out_cols)
-    inner = b.where(F.col("_pos") >= n).select(*out_cols)
+    split = F.col("_split")
+    # Groups kept whole are already exact; in split groups every row past the first n-1 of its
+    # bucket is exact too.
+    inner = b.where(~split | (F.col("_pos") >= n)).select(*out_cols)
     # Every row whose frame crosses a bucket start is among the first n-1 rows of its bucket, and
-    # every earlier row such a frame reaches is among the last n-1 rows of its own bucket.
-    edge = b.where((F.col("_pos") < n) | (F.col("_pos") > F.col("_cnt") - (n - 1))).drop(*names)
+    # every earlier row such a frame reaches is among the last n-1 rows of its own bucket. Only
+    # split groups contribute, so this table has at most 2 (n - 1) rows per bucket of split groups.
+    edge = b.where(split & ((F.col("_pos") < n) | (F.col("_pos") > F.col("_cnt") - (n - 1)))) \
+        .drop(*names)
     frame_group = Window.partitionBy(*by).orderBy(order_col).rowsBetween(-(n - 1), 0)
     head = edge.withColumns(aggregates(frame_group)).where(F.col("_pos") < n).select(*out_cols)
     return inner.unionByName(head)

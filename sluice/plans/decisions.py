@@ -30,6 +30,24 @@ def unique_messages(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["msg_id"])
 
 
+def unique_prepared_messages(responses: DataFrame) -> DataFrame:
+    """One row per ``msg_id`` with its document already stripped and unquoted (column ``doc``).
+
+    Preparation runs before de-duplication, so the shuffle that removes redeliveries carries the
+    short prepared documents rather than the raw ones with their bulky free-text elements.
+    """
+    prepared = responses.where(F.col("response_xml").isNotNull()).select(
+        "msg_id", "quote_id", "state_cd", prepare_decision("response_xml").alias("doc"))
+    return prepared.dropDuplicates(["msg_id"])
+
+
+def unique_decisions(responses: DataFrame) -> DataFrame:
+    """Accepted decisions of unique messages, parsed once each."""
+    accepted, _ = split_well_formed(unique_prepared_messages(responses), "doc", "decision",
+                                    prepared=True)
+    return accepted
+
+
 def clean_state(c: str = "state_cd"):
     """State code with surrounding white space removed and upper-cased; NULL stays NULL."""
     return F.upper(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
@@ -72,7 +90,7 @@ def xml_reject_report(spark: SparkSession, root: str) -> DataFrame:
 
 def decision_header_fields(spark: SparkSession, root: str) -> DataFrame:
     """Per accepted message: its own quote id and state next to the ids read from its XML."""
-    accepted, _ = decisions_and_rejects(unique_messages(quote_responses(spark, root)))
+    accepted = unique_decisions(quote_responses(spark, root))
     return accepted.select(
         "msg_id", "quote_id", "state_cd",
         F.col("decision.quoteId").alias("xml_quote_id"),
@@ -90,14 +108,13 @@ def flat_reasons(accepted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def flatten_decision_reasons(spark: SparkSession, root: str) -> DataFrame:
-    accepted, _ = decisions_and_rejects(unique_messages(quote_responses(spark, root)))
-    return flat_reasons(accepted)
+    return flat_reasons(unique_decisions(quote_responses(spark, root)))
 
 
 def decisions_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Reasons and distinct quotes per cleaned state and cede code."""
-    accepted, _ = decisions_and_rejects(unique_messages(quote_responses(spark, root)))
-    reasons = flat_reasons(accepted, keep=("quote_id", "state_cd"))
+    reasons = flat_reasons(unique_decisions(quote_responses(spark, root)),
+                           keep=("quote_id", "state_cd"))
     return reasons.groupBy(clean_state().alias("state"), "Cede").agg(
         F.count(F.lit(1)).alias("reasons"), F.count_distinct("quote_id").alias("quotes"))
 
