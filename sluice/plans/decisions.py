@@ -26,8 +26,13 @@ def quote_responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unique_messages(responses: DataFrame) -> DataFrame:
-    """One row per ``msg_id`` (redeliveries are identical copies)."""
-    return responses.dropDuplicates(["msg_id"])
+    """One row per ``msg_id``.
+
+    Redeliveries are identical copies of the whole row, so a plain ``distinct`` removes them
+    exactly; it runs as a hash aggregate with map-side de-duplication, where de-duplicating on
+    ``msg_id`` alone would need a sort-based aggregate to carry the text columns.
+    """
+    return responses.distinct()
 
 
 def unique_prepared_messages(responses: DataFrame) -> DataFrame:
@@ -38,7 +43,7 @@ def unique_prepared_messages(responses: DataFrame) -> DataFrame:
     """
     prepared = responses.where(F.col("response_xml").isNotNull()).select(
         "msg_id", "quote_id", "state_cd", prepare_decision("response_xml").alias("doc"))
-    return prepared.dropDuplicates(["msg_id"])
+    return unique_messages(prepared)
 
 
 def unique_decisions(responses: DataFrame) -> DataFrame:
@@ -121,7 +126,8 @@ def decisions_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 def quote_year_month(spark: SparkSession, root: str) -> DataFrame:
     """Year-month stamp per message: first eight characters of the start time, dashes removed."""
-    return unique_messages(quote_responses(spark, root)).select(
+    messages = quote_responses(spark, root).select("msg_id", "msg_start_ts")
+    return unique_messages(messages).select(
         "msg_id", "msg_start_ts", year_month("msg_start_ts").alias("yearmonth"))
 
 

@@ -106,8 +106,9 @@ def ingest_run(
 
     loaded = plan.where(F.col("status") == "loaded")
     rows = with_times(split_fields(lines, column_positions(loaded)), HIT_COLUMNS)
-    (rows.hint("rebalance", "dateof", "file_key").write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # No shuffle before the write: lines of one file sit in few tasks, so each task writes few
+    # (dateof, file_key) folders, and the load stays a map-only job.
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dateof", "file_key").parquet(out_path))
 
     outcomes = plan.select(

@@ -38,15 +38,17 @@ def write_with_mode(df: DataFrame, path: str, fmt: str, mode: str) -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "append",
-                      dynamic_overwrite: bool = False) -> None:
+                      dynamic_overwrite: bool = False, rebalance: bool = False) -> None:
     """Write one directory per value of ``by``.
 
-    Rows are first rebalanced on the partition columns so each task writes few directories and
-    files stay large. With ``dynamic_overwrite`` an overwrite replaces only the partitions present
-    in ``df``.
+    With ``rebalance`` rows are first shuffled on the partition columns (adaptive execution splits
+    large ones), so each task writes few directories; that costs a full shuffle and pays off only
+    when every task would otherwise hold many partition values. With ``dynamic_overwrite`` an
+    overwrite replaces only the partitions present in ``df``.
     """
     by = list(by)
-    writer = df.hint("rebalance", *by).write.mode(mode).partitionBy(*by)
+    source = df.hint("rebalance", *by) if rebalance else df
+    writer = source.write.mode(mode).partitionBy(*by)
     if dynamic_overwrite:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
