@@ -140,3 +140,35 @@ def test_stream_restart_late_file_and_batch_equality(spark, tmp_path):
     assert got.where("dateof = DATE'2024-01-01'").count() == 2
     assert got.where("times IS NULL").count() == 1
     assert got.where("web_browser IS NULL AND hit_id = '4'").count() == 1
+
+
+def test_cli_ingest_from_folders_is_incremental(spark, tmp_path, capsys):
+    import gzip
+
+    from sluice.cli import main
+
+    # A landing area made up for the test: one loadable file, one without a header.
+    data, heads = tmp_path / "hits", tmp_path / "headers"
+    os.makedirs(data), os.makedirs(heads)
+    with gzip.open(data / "hit_data_20240101-1.tsv.gz", "wt", encoding="utf-8") as f:
+        f.write("2024-01-01 15:00:00\tv1\tb1\n2023-12-31 23:00:00\tv2\tb2\n")
+    with gzip.open(data / "hit_data_20240102-1.tsv.gz", "wt", encoding="utf-8") as f:
+        f.write("2024-01-02 15:00:00\tv3\tb3\n")
+    _write(str(heads / "column_headers_20240101-1.tsv"), "date_time\tvisitor_id\tbrowser\n")
+    args = ["ingest", "--data", str(data), "--headers", str(heads),
+            "--ledger", str(tmp_path / "ledger"), "--out", str(tmp_path / "table")]
+    assert main(args) == 0
+    first = capsys.readouterr().out
+    assert "loaded hits/hit_data_20240101-1.tsv.gz (3 columns)" in first
+    assert "skipped hits/hit_data_20240102-1.tsv.gz" in first
+    table = ingest.read_hit_table(spark, str(tmp_path / "table"))
+    assert sorted(r.dateof.isoformat() for r in table.collect()) == ["2023-12-31", "2024-01-01"]
+    assert main(args) == 0
+    assert "nothing written" in capsys.readouterr().out
+    # The header arrives later; only a retry run loads the skipped file.
+    _write(str(heads / "column_headers_20240102-1.tsv"), "date_time\tvisitor_id\tbrowser\n")
+    assert main(args) == 0
+    assert "nothing written" in capsys.readouterr().out
+    assert main(args + ["--retry-skipped"]) == 0
+    assert "loaded hits/hit_data_20240102-1.tsv.gz" in capsys.readouterr().out
+    assert ingest.read_hit_table(spark, str(tmp_path / "table")).count() == 3
