@@ -8,7 +8,7 @@ large share of all lines before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.patterns import find_all
@@ -148,6 +148,18 @@ def url_digit_runs(spark: SparkSession, root: str) -> DataFrame:
     return hits.select("file_key", "line_no", find_all("page_url", "[0-9]+").alias("runs"))
 
 
+def header_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per data file: the width and names of its header, NULL when it has no usable header.
+
+    A quick check of layout drift across files before or after an ingest run.
+    """
+    listing, headers, _ = landing_tables(spark, root)
+    files = data_files(listing).where(F.col("file_key").isNotNull())
+    return match_headers(files, header_layouts(headers)).select(
+        "object_key", "file_key", F.col("n_columns").cast("int").alias("n_columns"),
+        F.col("names").alias("column_names"))
+
+
 def infer_hit_column_types(spark: SparkSession, root: str) -> DataFrame:
     """Parsed hits with each text field converted to the narrowest type all its values fit.
 
@@ -278,3 +290,19 @@ FROM e
 URL_DIGIT_RUNS_SQL = HITS_CTE_SQL + """
 SELECT file_key, line_no, regexp_extract_all(page_url, '[0-9]+') AS runs FROM hits
 """
+
+HEADER_AUDIT_SQL = r"""
+WITH files AS (
+  SELECT object_key, regexp_extract(object_key, '^hit_data_([0-9-]+)\.tsv\.gz$', 1) AS file_key
+  FROM landing_objects
+  WHERE bucket = 'hits' AND regexp_matches(object_key, '^hit_data_[0-9-]+\.tsv\.gz$')
+), layouts AS (
+  SELECT regexp_extract(object_key, '^column_headers_([0-9-]+)\.tsv$', 1) AS file_key,
+         list_filter(list_transform(regexp_split_to_array(content, '\r\n|[\t\r\n]'),
+                                    lambda x: trim(x)), lambda x: x <> '') AS names
+  FROM header_texts
+  WHERE regexp_matches(object_key, '^column_headers_[0-9-]+\.tsv$')
+), usable AS (SELECT * FROM layouts WHERE len(names) > 0)
+SELECT f.object_key, f.file_key, CAST(len(u.names) AS INTEGER) AS n_columns, u.names AS column_names
+FROM files f LEFT JOIN usable u ON f.file_key = u.file_key
+"""

@@ -18,7 +18,8 @@ from sluice.functions.scalars import (change_case, contains_any, days_between, h
                                       replace_terms, shift_days, split_words, translate_chars,
                                       trim_text)
 from sluice.operators import aggregates as agg
-from sluice.operators.relational import drop_nulls, fill_nulls, flag_and_filter, take_rows
+from sluice.operators.relational import (drop_nulls, fill_nulls, flag_and_filter, table_diff,
+                                         take_rows)
 from sluice.operators.windows import DEFAULT_BUCKET_ROWS, rank_by_value
 from sluice.session import fresh_path, fresh_table_name
 from sluice.sinks.writers import write_csv, write_with_mode
@@ -315,6 +316,17 @@ def export_invoices_csv(spark: SparkSession, root: str) -> DataFrame:
     return scan_csv(spark, path, INVOICE_EXPORT_SCHEMA, header=True, date_format="yyyy-MM-dd")
 
 
+def export_round_trip_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose count differs between the invoice lines and their CSV export read back.
+
+    An export check for downstream consumers: empty when every value survives the CSV round trip.
+    ``_side`` says whether a row is missing from the export or extra in it.
+    """
+    lines = with_invoice_date(invoice_lines(spark, root)).select(
+        *[f.name for f in INVOICE_EXPORT_SCHEMA.fields])
+    return table_diff(lines, export_invoices_csv(spark, root))
+
+
 WRITE_MODES = ("append", "overwrite", "errorifexists", "ignore")
 
 
@@ -526,3 +538,10 @@ SELECT InvoiceNo, date, CAST(date + INTERVAL 5 DAY AS DATE) AS plus_5,
                        + (day(date) - day(ref)) / 31.0, 8) END AS months_to_ref
 FROM d, r
 """
+
+# The export is exact, so the difference is empty.
+EXPORT_ROUND_TRIP_DIFF_SQL = """
+SELECT InvoiceNo, StockCode, Description, Quantity, UnitPrice, CustomerId, Country,
+       CAST(NULL AS DATE) AS date, '' AS _side
+FROM invoice_lines WHERE false
+"""

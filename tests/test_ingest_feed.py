@@ -172,3 +172,9 @@ def test_cli_ingest_from_folders_is_incremental(spark, tmp_path, capsys):
     assert main(args + ["--retry-skipped"]) == 0
     assert "loaded hits/hit_data_20240102-1.tsv.gz" in capsys.readouterr().out
     assert ingest.read_hit_table(spark, str(tmp_path / "table")).count() == 3
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_header_audit_matches_sql(spark, data_root, tables):
+    root = f"{data_root}/{tables}"
+    assert_matches_sql(hits.header_audit(spark, root), hits.HEADER_AUDIT_SQL, root)

@@ -115,3 +115,8 @@ def test_purchase_ranking_split_into_buckets(spark, data_root, tables):
     root = f"{data_root}/{tables}"
     assert_matches_sql(inv.purchase_ranking(spark, root, bucket_rows=2), inv.PURCHASE_RANKING_SQL,
                        root)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_export_round_trip_is_exact(spark, data_root, tables):
+    assert inv.export_round_trip_diff(spark, f"{data_root}/{tables}").count() == 0
