@@ -11,6 +11,7 @@ nor repeats a file and readers never see a half-written batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -96,3 +97,54 @@ def run_until_stopped(spark: SparkSession, landing_path: str, names_path: str, o
                       checkpoint_path: str) -> None:
     """Entry point for a long-running deployment: poll every 30 minutes until the query stops."""
     stream_clickstream(spark, landing_path, names_path, out_path, checkpoint_path).awaitTermination()
+
+
+def _write_batch_partials(out_path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Overwriting the batch's own folder makes a replayed batch replace itself.
+        keys = ["dateof", "web_browser"]
+        batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("hits")) \
+            .write.mode("overwrite").parquet(f"{out_path}/hits/batch={batch_id}")
+        batch.select(*keys, "visitor_id").where(F.col("visitor_id").isNotNull()).distinct() \
+            .write.mode("overwrite").parquet(f"{out_path}/visitors/batch={batch_id}")
+
+    return write
+
+
+def stream_daily_counts(
+    spark: SparkSession,
+    landing_path: str,
+    names_path: str,
+    out_path: str,
+    checkpoint_path: str,
+    available_now: bool = False,
+    trigger_interval: str = DEFAULT_TRIGGER,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Maintain per-day, per-browser partial counts as feed files land.
+
+    Each micro-batch writes its hit counts per (dateof, web_browser) and its distinct
+    (dateof, web_browser, visitor) triples into folders named by batch id, replacing them if the
+    batch is replayed after a restart. :func:`read_daily_counts` combines the partials, so counts
+    are current after every batch without re-reading the raw feed.
+    """
+    names = read_name_file(spark, names_path)
+    rows = feed_rows(read_feed_stream(spark, landing_path, max_files_per_trigger), names)
+    writer = (rows.writeStream.foreachBatch(_write_batch_partials(out_path))
+              .option("checkpointLocation", checkpoint_path))
+    writer = writer.trigger(availableNow=True) if available_now else \
+        writer.trigger(processingTime=trigger_interval)
+    return writer.start()
+
+
+def read_daily_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """Hits and distinct visitors per (dateof, web_browser) from the stream's partials."""
+    keys = ["dateof", "web_browser"]
+    hits = (spark.read.schema("dateof date, web_browser string, hits long, batch long")
+            .parquet(f"{out_path}/hits").groupBy(*keys).agg(F.sum("hits").alias("hits")))
+    visitors = (spark.read.schema("dateof date, web_browser string, visitor_id string, batch long")
+                .parquet(f"{out_path}/visitors")
+                .groupBy(*keys).agg(F.count_distinct("visitor_id").alias("visitors")))
+    joined = hits.join(visitors, [hits[k].eqNullSafe(visitors[k]) for k in keys], "left")
+    return joined.select(*[hits[k] for k in keys], hits["hits"],
+                         F.coalesce(visitors["visitors"], F.lit(0).cast("long")).alias("visitors"))

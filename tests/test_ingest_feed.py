@@ -178,3 +178,28 @@ def test_cli_ingest_from_folders_is_incremental(spark, tmp_path, capsys):
 def test_header_audit_matches_sql(spark, data_root, tables):
     root = f"{data_root}/{tables}"
     assert_matches_sql(hits.header_audit(spark, root), hits.HEADER_AUDIT_SQL, root)
+
+
+def test_stream_daily_counts_survive_restart(spark, tmp_path):
+    from sluice.streaming.feed import read_daily_counts, stream_daily_counts
+
+    # Feed files made up for the test, landing in two waves with a restart between them.
+    names = "date_time\thit_id\tvisitor_id\taccept_language\tbrowser\ncarrier\tconnection_type\tpage_url\tpage_event\n"
+    _write(str(tmp_path / "names.txt"), names)
+    f1 = ("2024-01-02 15:00:00\t1\tv1\ten\tb1\tc\tLAN\t/p1\t0\n"
+          "2024-01-02 15:00:00\t1\tv1\ten\tb1\tc\tLAN\t/p1\t0\n"
+          "soon\t2\t\t\t\t\t\t/p2\t0\n")
+    f2 = "2024-01-02 16:00:00\t3\tv2\ten\tb1\tc\tLAN\t/p3\t10\n2024-01-01 12:00:00\t4\tv3\n"
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    names_path = str(tmp_path / "names.txt")
+    _write(f"{landing}/feed_1.tsv", f1)
+    stream_daily_counts(spark, landing, names_path, out, ckpt, available_now=True).awaitTermination()
+    _write(f"{landing}/feed_2.tsv", f2)
+    stream_daily_counts(spark, landing, names_path, out, ckpt, available_now=True).awaitTermination()
+    stream_daily_counts(spark, landing, names_path, out, ckpt, available_now=True).awaitTermination()
+    got = normalized_rows(read_daily_counts(spark, out).collect())
+    lines = spark.createDataFrame([(ln,) for ln in (f1 + f2).split("\n")[:-1]], "line string")
+    want = normalized_rows(feed.daily_browser_counts(
+        feed.feed_rows(lines, feed.names_from_lines(names.splitlines()))).collect())
+    assert got == want
+    assert ("2024-01-02", "b1", 3, 2) in got and (None, None, 1, 0) in got
