@@ -99,7 +99,7 @@ def split_fields(
     positions: DataFrame,
     columns: Sequence[str] = HIT_COLUMNS,
     keep: Sequence[str] = (),
-    max_broadcast_rows: int | None = None,
+    max_broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Name the tab-separated values of every non-blank line by its file's header.
 
@@ -107,8 +107,8 @@ def split_fields(
     header are NULL; surplus values are dropped. Output: ``keep`` columns, ``file_key``, then
     ``columns``.
     """
-    small = (broadcast_if_small(positions) if max_broadcast_rows is None
-             else broadcast_if_small(positions, max_broadcast_rows))
+    small = (broadcast_if_small(positions) if max_broadcast_bytes is None
+             else broadcast_if_small(positions, max_broadcast_bytes))
     # Split once into an array column; later expressions index it instead of re-splitting.
     split = lines.where(~is_blank("line")).select(
         *keep, "object_key", F.split(F.col("line"), "\t", -1).alias("_parts"))
