@@ -176,14 +176,16 @@ def reconcile_ledger_listing(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ bucketed hit table
 
-def bucket_hits(spark: SparkSession, hits: DataFrame, table: str, buckets: int = 64,
+def bucket_hits(spark: SparkSession, hits: DataFrame, table: str, buckets: int | None = None,
                 path: str | None = None) -> DataFrame:
     """Store hits as a catalog table hash-bucketed by visitor and sorted by time in each bucket.
 
-    Joins and aggregates by ``visitor_id`` on the stored table then need no shuffle.
+    Joins and aggregates by ``visitor_id`` on the stored table then need no shuffle. The bucket
+    count defaults to the session's shuffle partition count, which a cluster sizes for its data.
     """
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = ["visitor_id", "hit_id", "times", "page_url", "dateof", "file_key"]
-    write_bucketed(hits.select(*cols), table, buckets, ["visitor_id"], ["times"], path=path)
+    write_bucketed(hits.select(*cols), table, n, ["visitor_id"], ["times"], path=path)
     return spark.table(table)
 
 
