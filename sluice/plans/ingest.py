@@ -25,7 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.functions.scalars import parse_int
 from sluice.operators.joins import broadcast_if_small, pending_files
+from sluice.plans.hits import HITS_CTE_SQL, parsed_hits
 from sluice.plans.landing import (HIT_COLUMNS, column_positions, data_files, header_layouts,
                                   match_headers, split_fields, with_times)
 from sluice.session import fresh_path, fresh_table_name
@@ -190,17 +192,32 @@ def bucket_hits(spark: SparkSession, hits: DataFrame, table: str, buckets: int |
 
 
 def bucket_hits_by_visitor(spark: SparkSession, root: str) -> DataFrame:
-    from sluice.plans.hits import parsed_hits
-
     table = fresh_table_name("hits_by_visitor")
     return bucket_hits(spark, parsed_hits(spark, root), table, path=fresh_path(spark, table))
 
 
+def entry_pages(bucketed: DataFrame) -> DataFrame:
+    """Each hit with its visitor's entry page (the page of the visitor's first timed hit).
+
+    ``bucketed`` is a table bucketed by ``visitor_id`` (see :func:`bucket_hits`): the per-visitor
+    aggregate and the join back to every hit both read the buckets in place, so neither shuffles.
+    Hits without a visitor get no entry page.
+    """
+    timed = bucketed.where(F.col("visitor_id").isNotNull() & F.col("times").isNotNull())
+    first = timed.groupBy("visitor_id").agg(
+        F.min_by("page_url", F.struct("times", parse_int("hit_id", "bigint"))).alias("entry_page"))
+    return bucketed.join(first, "visitor_id", "left").select(
+        "visitor_id", "hit_id", "times", "page_url", "entry_page")
+
+
+def hits_with_entry_page(spark: SparkSession, root: str) -> DataFrame:
+    """Every parsed hit next to its visitor's entry page, via the visitor-bucketed table."""
+    return entry_pages(bucket_hits_by_visitor(spark, root))
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 
 def _ingest_sql(loaded_only: bool) -> str:
-    from sluice.plans.hits import HITS_CTE_SQL
-
     status = " WHERE status = 'loaded'" if loaded_only else ""
     cols = ", ".join(HIT_TABLE_COLUMNS)
     return HITS_CTE_SQL + f"""
@@ -226,3 +243,13 @@ SELECT coalesce(l.object_key, r.object_key) AS object_key,
 FROM l FULL OUTER JOIN r ON l.object_key = r.object_key
 WHERE coalesce(l.n, 0) <> coalesce(r.n, 0)
 """
+
+HITS_WITH_ENTRY_PAGE_SQL = HITS_CTE_SQL + """
+, ranked AS (
+  SELECT visitor_id, page_url,
+         row_number() OVER (PARTITION BY visitor_id ORDER BY times, TRY_CAST(hit_id AS BIGINT)) AS a
+  FROM hits WHERE visitor_id IS NOT NULL AND times IS NOT NULL
+), entry AS (SELECT visitor_id, page_url AS entry_page FROM ranked WHERE a = 1)
+SELECT h.visitor_id, h.hit_id, h.times, h.page_url, e.entry_page
+FROM hits h LEFT JOIN entry e ON h.visitor_id = e.visitor_id
+"""

@@ -203,3 +203,27 @@ def test_stream_daily_counts_survive_restart(spark, tmp_path):
         feed.feed_rows(lines, feed.names_from_lines(names.splitlines()))).collect())
     assert got == want
     assert ("2024-01-02", "b1", 3, 2) in got and (None, None, 1, 0) in got
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_entry_pages_match_sql(spark, data_root, tables):
+    root = f"{data_root}/{tables}"
+    assert_matches_sql(ingest.hits_with_entry_page(spark, root), ingest.HITS_WITH_ENTRY_PAGE_SQL,
+                       root)
+
+
+def test_entry_page_join_reads_buckets_in_place(spark, sf001):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        plan = ingest.hits_with_entry_page(spark, sf001)._jdf.queryExecution().executedPlan() \
+            .toString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
