@@ -16,6 +16,7 @@ from sluice.functions.scalars import year_month
 from sluice.functions.xml_columns import parse_decision, prepare_decision, split_well_formed
 from sluice.operators.relational import cached
 from sluice.session import fresh_path
+from sluice.sources.files import scan_csv
 from sluice.sources.tables import read_table
 
 DECISION_COLUMNS = ("quoteId", "company", "line", "reasons")
@@ -58,6 +59,20 @@ def clean_state(c: str = "state_cd"):
     return F.upper(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
 
 
+# Positional layout of headerless quote-message CSV files.
+MESSAGE_CSV_SCHEMA = ("msg_id long, quote_id string, state_cd string, msg_start_ts string, "
+                      "response_xml string")
+
+
+def read_quote_messages_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Quote messages from headerless CSV files: id, quote id, state, start time, XML document.
+
+    Documents may span lines inside their quotes, so records are read multi-line; each file is
+    then read by one task, and parallelism comes from the number of files.
+    """
+    return scan_csv(spark, path, MESSAGE_CSV_SCHEMA, multi_line=True)
+
+
 def decisions_and_rejects(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted documents with their parsed ``decision`` struct, and rejected messages as received."""
     return split_well_formed(responses, "response_xml", "decision")

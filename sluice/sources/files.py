@@ -16,13 +16,15 @@ CORRUPT_COLUMN = "_corrupt_record"
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
-             header: bool = False, sep: str = ",", date_format: str | None = None) -> DataFrame:
+             header: bool = False, sep: str = ",", date_format: str | None = None,
+             multi_line: bool = False) -> DataFrame:
     """CSV under a declared schema, or as positional string columns ``_c0, _c1, ...``.
 
     Quotes are doubled inside quoted values and white space around values is kept. An unquoted
     empty field reads as NULL and a quoted empty one (``""``) as the empty string: the counterpart
     of :func:`sluice.sinks.writers.write_csv`. (The parser reports unquoted empty fields with a
     NUL-character marker that is then mapped to NULL, so empty text is never taken for NULL.)
+    With ``multi_line`` quoted values may span lines; each file is then read by a single task.
     """
     reader = (spark.read.option("header", header).option("sep", sep)
               .option("quote", '"').option("escape", '"')
@@ -30,6 +32,8 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
               .option("nullValue", "\u0000").option("emptyValue", ""))
     if date_format:
         reader = reader.option("dateFormat", date_format)
+    if multi_line:
+        reader = reader.option("multiLine", True)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

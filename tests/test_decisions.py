@@ -151,3 +151,19 @@ def test_reason_fragment_sample(spark):
     rows = reason_profiles.reason_profiles(df).collect()
     assert len([r for r in rows if r.quote_id == 7]) == 4
     assert sorted(r.cedeCodeEx for r in rows if r.quote_id is None) == ["1", "2"]
+
+
+def test_decisions_from_csv_files_match_table(spark, sf001, tmp_path):
+    from sluice.sinks.writers import write_csv
+
+    responses = decisions.quote_responses(spark, sf001)
+    path = str(tmp_path / "messages")
+    write_csv(responses, path, mode="overwrite", header=False)
+    from_csv = decisions.read_quote_messages_csv(spark, path)
+    assert normalized_rows(from_csv.collect()) == normalized_rows(responses.collect())
+    out_a, rej_a = str(tmp_path / "a"), str(tmp_path / "ra")
+    out_b, rej_b = str(tmp_path / "b"), str(tmp_path / "rb")
+    decisions.etl_xml_decisions_to(from_csv, out_a, rej_a)
+    decisions.etl_xml_decisions_to(responses, out_b, rej_b)
+    assert normalized_rows(spark.read.parquet(out_a).collect()) == \
+        normalized_rows(spark.read.parquet(out_b).collect())
