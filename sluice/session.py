@@ -7,7 +7,6 @@ session and never falls back to a machine-local folder unless the session runs i
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,16 +55,3 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 def fresh_table_name(prefix: str) -> str:
     """A catalog table name that no earlier call returned."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can touch a local-mode path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or os.path.isabs(path)
