@@ -152,8 +152,12 @@ FRAGMENT_SPECS = (
 
 
 def content_pattern(tag: str) -> str:
-    """Regex whose group 1 is the content of an element named exactly ``tag`` (attributes skipped)."""
-    return rf"(?s)<{tag}(?:\s[^>]*)?>(.*?)</{tag}\s*>"
+    """Regex whose group 1 is the content of an element named exactly ``tag`` (attributes skipped).
+
+    The attribute part may not end in ``/``, so a self-closing element (which has no content)
+    never swallows the text up to a later closing tag.
+    """
+    return rf"(?s)<{tag}(?:\s(?:[^>]*[^/>])?)?>(.*?)</{tag}\s*>"
 
 
 def extract_tag_values(fragments: ColumnOrName, tag: str, value_pattern: str) -> Column:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.scalars import parse_int
-from sluice.functions.xml_columns import FRAGMENT_SPECS, explode_product, extract_tag_values
+from sluice.functions.xml_columns import (FRAGMENT_SPECS, content_pattern, explode_product,
+                                         extract_tag_values)
 from sluice.session import fresh_path, fresh_table_name
 from sluice.sinks.writers import write_table
 from sluice.sources.tables import read_table
@@ -60,7 +61,7 @@ def reject_profile_counts(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 
 def _values_sql(tag: str, pattern: str) -> str:
-    content = rf"(?s)<{tag}(?:\s[^>]*)?>(.*?)</{tag}\s*>"
+    content = content_pattern(tag)
     return (f"flatten(list_transform(frags, lambda f: flatten(list_transform("
             f"regexp_extract_all(f, '{content}', 1), lambda c: regexp_extract_all(c, '{pattern}')))))")
 

@@ -167,3 +167,17 @@ def test_decisions_from_csv_files_match_table(spark, sf001, tmp_path):
     decisions.etl_xml_decisions_to(responses, out_b, rej_b)
     assert normalized_rows(spark.read.parquet(out_a).collect()) == \
         normalized_rows(spark.read.parquet(out_b).collect())
+
+
+def test_self_closing_elements_have_no_content(spark):
+    from pyspark.sql import functions as F
+
+    from sluice.functions.xml_columns import extract_tag_values
+
+    # Fragments made up for the test: self-closing tags, with and without attributes.
+    df = spark.createDataFrame(
+        [(["<reason><CedeCode a=\"1\"/><LISUsed>N</LISUsed><CedeCode>3</CedeCode>"
+           "<CedeCode/><CedeCode x=\"a/b\">4</CedeCode><CedeCode >5</CedeCode></reason>"],)],
+        "f array<string>")
+    got = df.select(extract_tag_values(F.col("f"), "CedeCode", "[0-9]")).first()[0]
+    assert got == ["3", "4", "5"]
