@@ -293,3 +293,16 @@ def test_simple_aggregates_and_ranks(spark):
     assert disp.var_pop == pytest.approx(2.0) and disp.var_samp == pytest.approx(3.0)
     quant = A.approx_quantiles(spark.range(1, 101), "id", [0.5]).first()
     assert quant.prob == 0.5 and abs(quant.value - 50) <= 1
+
+
+def test_tsv_with_quoting_off_keeps_stray_quotes(spark, tmp_path):
+    # Lines made up for the test: a stray quote in the first field of a gzip TSV file.
+    path = tmp_path / "t" / "hits.tsv.gz"
+    os.makedirs(path.parent)
+    with gzip.open(path, "wt", encoding="utf-8") as f:
+        f.write('"quoted start\tb1\tc1\nplain\tb2\tc2\n')
+    schema = "a string, b string, c string"
+    off = SRC.scan_tsv(spark, str(path.parent), schema, quote="")
+    assert sorted(map(tuple, off.collect())) == [('"quoted start', "b1", "c1"), ("plain", "b2", "c2")]
+    default = SRC.scan_tsv(spark, str(path.parent), schema).collect()
+    assert len(default) != 2 or default[0].b != "b1"
