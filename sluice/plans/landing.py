@@ -11,7 +11,8 @@ The landing area is described by three tables, whatever storage holds the files:
 Each data file is read under the header file carrying the same stamp. Rather than one scan per
 header layout, the header of every file is reduced to the position of each known column, and every
 line is split once and picked apart by those positions. The per-file table is tiny next to the
-lines, so it is broadcast after its size has been checked; the line table is never shuffled.
+lines, so it is broadcast after its size has been checked and the line table is not shuffled; only
+with more files than the broadcast budget allows does the join fall back to a shuffle join.
 """
 
 from __future__ import annotations
