@@ -227,3 +227,20 @@ def test_entry_page_join_reads_buckets_in_place(spark, sf001):
             else:
                 spark.conf.set(k, v)
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_cli_stream_drain(spark, tmp_path):
+    from sluice.cli import main
+    from sluice.streaming.feed import read_feed_output
+
+    # A feed file made up for the test, with one untimed row.
+    names = "date_time\thit_id\tvisitor_id\taccept_language\tbrowser\ncarrier\tconnection_type\tpage_url\tpage_event\n"
+    _write(str(tmp_path / "names.txt"), names)
+    _write(str(tmp_path / "landing" / "feed_1.tsv"),
+           "2024-01-02 15:00:00\t1\tv1\ten\tb1\tc\tLAN\t/p1\t0\nsoon\t2\tv2\ten\tb2\tc\tLAN\t/p2\t0\n")
+    args = ["stream", "--landing", str(tmp_path / "landing"), "--names", str(tmp_path / "names.txt"),
+            "--out", str(tmp_path / "out"), "--checkpoint", str(tmp_path / "ckpt"), "--drain",
+            "--drop-untimed"]
+    assert main(args) == 0
+    got = read_feed_output(spark, str(tmp_path / "out"), feed.names_from_lines(names.splitlines()))
+    assert [(r.hit_id, r.web_browser) for r in got.collect()] == [("1", "b1")]
