@@ -10,6 +10,7 @@ The library is a set of plain functions over Spark DataFrames:
 * ``sluice.functions`` - column functions: scalars, regex extraction, XML handling, UDF helpers.
 * ``sluice.plans``     - end-to-end jobs and analytical queries built from the pieces above.
 * ``sluice.streaming`` - Structured Streaming ingest of the clickstream feed.
+* ``sluice.cli``       - command-line entry points for the scheduled ingest and the feed stream.
 
 Every function composes with ``DataFrame.transform`` and leaves physical planning to Catalyst.
 """

@@ -1,0 +1 @@
+"""DataFrame operators: relational helpers, aggregates, skew-safe windows, size-checked joins, type inference."""
