@@ -3,7 +3,7 @@
 Spark's CSV reader infers types only while reading files. Text that is already in a table (split
 lines, landing tables) gets the same treatment here: one aggregation counts, per column and
 candidate type, the non-NULL values that do not convert, and each column takes the narrowest type
-every value fits. Only the verdicts (a few integers per column) reach the driver.
+every value fits. Only the per-column counts (a few integers per column) reach the driver.
 """
 
 from __future__ import annotations

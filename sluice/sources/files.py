@@ -63,7 +63,7 @@ def scan_csv_drop_malformed(spark: SparkSession, path: str, schema: T.StructType
 
     Each line is parsed with ``from_csv`` against the full schema plus a corrupt-record field, and
     rows with a corrupt record are dropped. Spark's CSV expression optimisation would prune the
-    parsed fields to the selected ones and change the verdict, so this function turns it off for
+    parsed fields to the selected ones and change the outcome, so this function turns it off for
     the session (``spark.sql.optimizer.enableCsvExpressionOptimization=false``).
     """
     spark.conf.set("spark.sql.optimizer.enableCsvExpressionOptimization", "false")

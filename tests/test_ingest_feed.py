@@ -96,7 +96,7 @@ def test_feed_parse_modes(spark, data_root, tables):
     assert_matches_sql(feed.parse_feed_permissive(spark, root), feed.PARSE_FEED_PERMISSIVE_SQL, root)
     dropped = feed.parse_feed_drop_malformed(spark, root)
     assert_matches_sql(dropped, feed.PARSE_FEED_DROP_MALFORMED_SQL, root)
-    # The verdict does not depend on the columns read.
+    # The outcome does not depend on the columns read.
     assert dropped.select("hit_id").count() == dropped.count()
 
 
