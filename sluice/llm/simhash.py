@@ -123,3 +123,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     named = whole.groupBy("part").agg(F.min("first_id").alias("component_id"))
     of_print = whole.join(named, "part").select("fingerprint", "component_id")
     return prints.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
+                            doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The document with the smallest id of each component of ``near_duplicates``, with all its columns.
+
+    Rows without an id are judged like others: one stays if nothing else of its component has an id. Of
+    rows that repeat the id that stays, one is kept.
+    """
+    stay = (near_duplicates(docs, shingle_words, max_bits, doc_id, text)
+            .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+            .select(F.col("doc_id").alias("_stays")).distinct())
+    # The merge join leaves rows sorted by id, so repeated rows go without another shuffle.
+    return (docs.join(stay.hint("merge"), docs[doc_id].eqNullSafe(stay["_stays"]), "left_semi")
+            .dropDuplicates([doc_id]))
