@@ -37,6 +37,8 @@ def absorb(spark: SparkSession, arrivals: str, state: str) -> DataFrame:
     """
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", _STORE)
+    # Many small stores would otherwise reserve far more disk than they use.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     incoming = session.readStream.schema(spark.read.parquet(arrivals).schema).parquet(arrivals)
     # NULL ids come last, so they are only kept when no copy has an id.
