@@ -148,7 +148,7 @@ def fit_quality(docs: DataFrame, labelled: DataFrame, text: str = "text") -> Qua
     y = np.array([r.label for r in rows], float)
     good = (y.sum() + 1) / (len(y) + 2)
     centre, scale = (x.mean(axis=0), x.std(axis=0) + 1e-3) if len(x) else (np.zeros(4 * WIDTH), np.ones(4 * WIDTH))
-    if y.min(initial=1) == y.max(initial=0):
+    if len(set(y.tolist())) < 2:
         flat = [np.zeros((4 * WIDTH, _HIDDEN)), np.zeros(_HIDDEN), np.zeros(_HIDDEN), np.log(good / (1 - good))]
         return QualityModel(table, centre, scale, flat, 1.0)
     held = np.arange(len(y)) % 5 == 0
