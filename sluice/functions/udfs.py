@@ -2,17 +2,18 @@
 
 Built-in expressions are always preferred (they run inside generated JVM code). When user code is
 needed, these helpers run it in Arrow batches: a scalar UDF over one column, a row-to-row mapping
-with ``mapInPandas`` and a row-to-rows mapping with a Python table function joined laterally.
+with ``mapInArrow`` and a row-to-rows mapping with a Python table function joined laterally.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from sluice.functions.scalars import year_month as _year_month_builtin
 
@@ -39,17 +40,17 @@ def year_month(c: Column | str, use_udf: bool = False) -> Column:
 def map_rows(df: DataFrame, fn: Callable[[dict], dict], schema: T.StructType | str) -> DataFrame:
     """Apply ``fn`` to every row (as a dict) and build one output row of ``schema`` from its result.
 
-    Runs in Arrow batches per partition with ``mapInPandas``; no data passes through the driver.
+    Runs in Arrow batches per partition; no data passes through the driver. Values arrive as plain
+    Python objects, so whole numbers stay exact and NULL is None.
     """
     out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
-    names = out_schema.fieldNames()
+    arrow_schema = to_arrow_schema(out_schema)
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            records = [fn(r) for r in batch.to_dict("records")]
-            yield pd.DataFrame.from_records(records, columns=names)
+            yield pa.RecordBatch.from_pylist([fn(row) for row in batch.to_pylist()], schema=arrow_schema)
 
-    return df.mapInPandas(apply, out_schema)
+    return df.mapInArrow(apply, out_schema)
 
 
 def flat_map_rows(df: DataFrame, fn: Callable[..., Iterator[tuple]], cols: Sequence[str],

@@ -2,21 +2,15 @@
 
 Spark evaluates a window per ``partitionBy`` group inside one task, and a window without
 ``partitionBy`` inside a single task for the whole table. Both break down at scale when a series is
-global or one group (a visitor, a SKU) holds a large share of all rows. The functions here cut
-every large group into *order buckets*: consecutive ranges of an integral order key, each meant to
-hold about ``bucket_rows`` rows. Windows run per (group, bucket), and a small carry table stitches
-the buckets together:
-
-* prefix aggregates (running max) take the aggregate of all earlier buckets of the group;
-* trailing frames of ``n`` rows recompute only the first ``n - 1`` rows of each bucket, over the
-  first and last ``n - 1`` rows of every bucket.
-
-Size bounds, which make the broadcasts below safe without measuring anything:
-
-* only groups with more than ``bucket_rows`` rows get bucket bounds, so the bounds table has at
-  most ``N / bucket_rows`` rows for ``N`` input rows;
-* a group with ``m`` rows gets ``ceil(m / bucket_rows)`` buckets, so there are at most
-  ``N / bucket_rows`` buckets beyond the first of each group.
+global or one group (a visitor, a SKU) holds a large share of all rows. The functions here take the
+same path for groups of every size:
+
+* trailing frames run inside ranges of the order key, cut at quantiles of all rows, so a range holds
+  about ``bucket_rows`` rows however its keys are spread. Only the first ``n - 1`` rows of each range
+  are evaluated again, over the first and last ``n - 1`` rows of every range;
+* the running maximum runs inside fixed spans of the order key, on top of the maximum of all earlier
+  spans, which comes from one pre-aggregated row per group and span;
+* ranks are taken among a group's distinct values, counted before the shuffle, and joined back.
 """
 
 from __future__ import annotations
@@ -26,7 +20,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Target rows per (group, bucket) window partition.
+# Target rows per range of the order key.
 DEFAULT_BUCKET_ROWS = 1_000_000
 
 
@@ -48,52 +42,29 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix
     return left.join(renamed, cond, "left").drop(*[prefix + c for c in keys])
 
 
-def _bucket_bounds(keyed: DataFrame, by: Sequence[str], bucket_rows: int) -> DataFrame:
-    """Key minimum and bucket width of every group with more than ``bucket_rows`` rows."""
-    return (
-        keyed.groupBy(*by)
-        .agg(F.min("_okey").alias("_kmin"), F.max("_okey").alias("_kmax"),
-             F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > bucket_rows)
-        .withColumn(
-            "_width",
-            F.greatest(
-                F.lit(1).cast("long"),
-                F.ceil((F.col("_kmax") - F.col("_kmin") + F.lit(1))
-                       / F.ceil(F.col("_n") / F.lit(bucket_rows))).cast("long"),
-            ),
-        )
-        .select(*by, "_kmin", "_width")
-    )
+def _range_number(key: Column, cuts: Sequence[int], first: int = 0) -> Column:
+    """Number of ``cuts`` (sorted) that are not above ``key``, by binary search."""
+    if not cuts:
+        return F.lit(first)
+    half = len(cuts) // 2
+    return F.when(key < F.lit(cuts[half]), _range_number(key, cuts[:half], first)).otherwise(
+        _range_number(key, cuts[half + 1:], first + half + 1))
 
 
-def order_buckets(
-    df: DataFrame,
-    by: Sequence[str],
-    order_key: Column,
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
-    bucket_col: str = "_bucket",
-) -> DataFrame:
-    """Add ``bucket_col``, a bucket number that never decreases with ``order_key`` in a group.
+def order_buckets(df: DataFrame, order_key: Column, bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                  bucket_col: str = "_bucket") -> DataFrame:
+    """Add ``bucket_col``, a number that never decreases with the integral ``order_key``.
 
-    ``order_key`` must be integral. A group with ``m > bucket_rows`` rows has its key range cut
-    into ``ceil(m / bucket_rows)`` equal-width ranges; smaller groups, and rows with a NULL key,
-    stay in bucket 0. Finding the large groups is one aggregate over the group and key columns.
+    Buckets are cut at approximate quantiles of all rows, found in one pass over the key alone, so each
+    holds about ``bucket_rows`` rows; a few stray keys change nothing. NULL keys are in bucket 0.
     """
-    by = list(by)
-    keyed = df.withColumn("_okey", order_key.cast("long"))
-    bounds = _bucket_bounds(keyed, by, bucket_rows)
-    if by:
-        keyed = _join_on_keys(keyed, F.broadcast(bounds), by, "_bk_")
-    else:
-        rows = bounds.collect()
-        kmin = rows[0]["_kmin"] if rows else None
-        width = rows[0]["_width"] if rows else None
-        keyed = keyed.withColumns({"_kmin": F.lit(kmin).cast("long"),
-                                   "_width": F.lit(width).cast("long")})
-    bucket = F.coalesce(F.expr("(_okey - _kmin) div _width"), F.lit(0).cast("long"))
-    return keyed.withColumns({bucket_col: bucket, "_split": F.col("_width").isNotNull()}) \
-        .drop("_okey", "_kmin", "_width")
+    keys = df.select(order_key.cast("long").alias("_okey"))
+    wanted = -(-keys.count() // bucket_rows)
+    shares = [i / wanted for i in range(1, wanted)]
+    cuts = keys.agg(F.percentile_approx("_okey", shares, 20 * wanted)).first()[0] if shares else []
+    key = order_key.cast("long")
+    return df.withColumn(bucket_col, F.when(key.isNull(), F.lit(0)).otherwise(
+        _range_number(key, sorted(set(cuts or [])))))
 
 
 def running_max(
@@ -103,33 +74,24 @@ def running_max(
     order_by: Sequence[Column],
     bucket_key: Column,
     out: str = "running_max",
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    bucket_span: int = 3600,
 ) -> DataFrame:
     """Largest non-NULL ``col`` from the start of each group up to and including each row.
 
     Rows are ordered by ``order_by``; rows tied on it share one position (a RANGE frame), so the
     result does not depend on how ties are broken. ``bucket_key`` is an integral expression that
-    never decreases along ``order_by`` (for example event time in seconds). It only decides how a
-    large group is cut and does not change the result.
-
-    The running maximum inside a bucket and the bucket's own maximum come from one window stage;
-    the bucket maxima of split groups (at most ``N / bucket_rows`` buckets beyond the first ones)
-    give each bucket the maximum of all earlier buckets. Both uses read the same shuffle.
+    never decreases along ``order_by`` (for example event time in seconds). Rows whose keys fall into
+    the same ``bucket_span`` meet in one task; it does not change the result.
     """
     by = _as_list(by)
-    b = order_buckets(df, by, bucket_key, bucket_rows)
     keys = by + ["_bucket"]
-    w = b.withColumns({
-        "_local_max": F.max(col).over(Window.partitionBy(*keys).orderBy(*order_by)),
-        "_bucket_max": F.max(col).over(Window.partitionBy(*keys)),
-    })
-    per_bucket = w.where(F.col("_split")).select(*keys, "_bucket_max").distinct()
-    w_prev = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (per_bucket.withColumn("_carry", F.max("_bucket_max").over(w_prev))
-             .where(F.col("_carry").isNotNull()).select(*keys, "_carry"))
-    joined = _join_on_keys(w, F.broadcast(carry), keys, "_ck_")
-    return joined.withColumn(out, F.greatest("_local_max", "_carry")).drop(
-        "_local_max", "_bucket_max", "_carry", "_bucket", "_split")
+    b = df.withColumn("_bucket", F.floor(bucket_key / F.lit(bucket_span)))
+    local = b.withColumn("_local_max", F.max(col).over(Window.partitionBy(*keys).orderBy(*order_by)))
+    earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (b.groupBy(*keys).agg(F.max(col).alias("_span_max"))
+             .select(*keys, F.max("_span_max").over(earlier).alias("_carry")))
+    return _join_on_keys(local, carry, keys, "_ck_").withColumn(
+        out, F.greatest("_local_max", "_carry")).drop("_local_max", "_carry", "_bucket")
 
 
 def trailing_rows(
@@ -143,15 +105,15 @@ def trailing_rows(
     """Aggregates over each row and the ``n - 1`` rows before it, per group, ordered by a unique key.
 
     ``aggregates(window)`` returns named aggregate columns over the given frame; ``order_col`` must
-    be integral and unique within a group. Inside a bucket the frame is evaluated directly. In
-    groups that were split, the first ``n - 1`` rows of each bucket, whose frames may reach into
-    earlier buckets, are evaluated again over the boundary table (first and last ``n - 1`` rows of
-    every bucket) and the two parts are concatenated, so no join is needed.
+    be integral and unique within a group. Inside a bucket the frame is evaluated directly. The first
+    ``n - 1`` rows of each bucket, whose frames may reach into earlier buckets, are evaluated again
+    over the boundary table (first and last ``n - 1`` rows of every bucket) and the two parts are
+    concatenated, so no join is needed.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
     by = _as_list(by)
-    b = order_buckets(df, by, F.col(order_col), bucket_rows)
+    b = order_buckets(df, F.col(order_col), bucket_rows)
     keys = by + ["_bucket"]
     frame = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(-(n - 1), 0)
     aggs = aggregates(frame)
@@ -164,15 +126,10 @@ def trailing_rows(
     out_cols = [c for c in df.columns if c not in names] + names
     if n == 1:
         return b.select(*out_cols)
-    split = F.col("_split")
-    # Groups kept whole are already exact; in split groups every row past the first n-1 of its
-    # bucket is exact too.
-    inner = b.where(~split | (F.col("_pos") >= n)).select(*out_cols)
+    inner = b.where(F.col("_pos") >= n).select(*out_cols)
     # Every row whose frame crosses a bucket start is among the first n-1 rows of its bucket, and
-    # every earlier row such a frame reaches is among the last n-1 rows of its own bucket. Only
-    # split groups contribute, so this table has at most 2 (n - 1) rows per bucket of split groups.
-    edge = b.where(split & ((F.col("_pos") < n) | (F.col("_pos") > F.col("_cnt") - (n - 1)))) \
-        .drop(*names)
+    # every earlier row such a frame reaches is among the last n-1 rows of its own bucket.
+    edge = b.where((F.col("_pos") < n) | (F.col("_pos") > F.col("_cnt") - (n - 1))).drop(*names)
     frame_group = Window.partitionBy(*by).orderBy(order_col).rowsBetween(-(n - 1), 0)
     head = edge.withColumns(aggregates(frame_group)).where(F.col("_pos") < n).select(*out_cols)
     return inner.unionByName(head)
@@ -239,10 +196,6 @@ def dense_rank_rows(df: DataFrame, by: Sequence[str], order_by: Sequence[Column]
     return df.withColumn(out, F.dense_rank().over(Window.partitionBy(*by).orderBy(*order_by)))
 
 
-# Bucket holding the NULL values of a split group, after every bucket of non-NULL values.
-_NULL_BUCKET = 1 << 62
-
-
 def rank_by_value(
     df: DataFrame,
     by: str | Sequence[str],
@@ -251,48 +204,23 @@ def rank_by_value(
     rank_out: str = "rank",
     dense_out: str = "dense_rank",
     max_out: str = "running_max",
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
 ) -> DataFrame:
-    """Rank, dense rank and running maximum of rows ordered by one numeric column per group.
+    """Rank, dense rank and running maximum of rows ordered by one column per group.
 
     Rows are ordered by ``col`` (descending by default) with NULLs last; equal values tie, and the
     NULLs tie with each other. ``rank`` is 1 plus the rows ordered strictly before, ``dense_rank``
     1 plus the distinct values ordered strictly before, and ``running_max`` the largest non-NULL
     value from the group's first row up to this one.
 
-    A large group is cut into buckets of value ranges (its NULLs in a bucket of their own, last);
-    each bucket is ranked on its own, then offset by the row count, distinct-value count and
-    maximum of all earlier buckets. Equal values always share a bucket, so ties stay intact.
+    Rows are counted per group and value before anything is shuffled, the distinct values are ranked,
+    and their ranks are joined to the rows.
     """
     by = _as_list(by)
-    value = F.col(col)
-    key = (-value if descending else value).cast("long")
-    b = order_buckets(df, by, key, bucket_rows)
-    b = b.withColumn("_bucket", F.when(F.col("_split") & value.isNull(), F.lit(_NULL_BUCKET))
-                     .otherwise(F.col("_bucket")))
-    keys = by + ["_bucket"]
-    order = value.desc_nulls_last() if descending else value.asc_nulls_last()
-    w = Window.partitionBy(*keys).orderBy(order)
-    whole = Window.partitionBy(*keys)
-    b = b.withColumns({
-        "_lrank": F.rank().over(w),
-        "_ldense": F.dense_rank().over(w),
-        "_lmax": F.max(col).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        "_bcount": F.count(F.lit(1)).over(whole),
-        "_bmax": F.max(col).over(whole),
-    }).withColumn("_bdistinct", F.max("_ldense").over(whole))
-    per_bucket = b.where(F.col("_split")).select(*keys, "_bcount", "_bdistinct", "_bmax").distinct()
-    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(
-        *keys,
-        F.sum("_bcount").over(before).alias("_rows_before"),
-        F.sum("_bdistinct").over(before).alias("_distinct_before"),
-        F.max("_bmax").over(before).alias("_max_before"),
-    ).where(F.col("_rows_before").isNotNull())
-    joined = _join_on_keys(b, F.broadcast(carry), keys, "_rk_")
-    return joined.withColumns({
-        rank_out: (F.col("_lrank") + F.coalesce("_rows_before", F.lit(0))).cast("int"),
-        dense_out: (F.col("_ldense") + F.coalesce("_distinct_before", F.lit(0))).cast("int"),
-        max_out: F.greatest("_lmax", "_max_before"),
-    }).drop("_bucket", "_split", "_lrank", "_ldense", "_lmax", "_bcount", "_bmax", "_bdistinct",
-            "_rows_before", "_distinct_before", "_max_before")
+    order = F.col(col).desc_nulls_last() if descending else F.col(col).asc_nulls_last()
+    so_far = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranks = df.groupBy(*by, col).agg(F.count(F.lit(1)).alias("_rows")).select(
+        *by, col,
+        (F.sum("_rows").over(so_far) - F.col("_rows") + 1).cast("int").alias(rank_out),
+        F.count(F.lit(1)).over(so_far).cast("int").alias(dense_out),
+        F.max(col).over(so_far).alias(max_out))
+    return _join_on_keys(df, ranks, [*by, col], "_rk_")

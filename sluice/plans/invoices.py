@@ -20,7 +20,7 @@ from sluice.functions.scalars import (change_case, contains_any, days_between, h
 from sluice.operators import aggregates as agg
 from sluice.operators.relational import (drop_nulls, fill_nulls, flag_and_filter, table_diff,
                                          take_rows)
-from sluice.operators.windows import DEFAULT_BUCKET_ROWS, rank_by_value
+from sluice.operators.windows import rank_by_value
 from sluice.session import fresh_path, fresh_table_name
 from sluice.sinks.writers import write_csv, write_with_mode
 from sluice.sources.files import scan_csv
@@ -120,17 +120,16 @@ def _ranking_input(spark: SparkSession, root: str) -> DataFrame:
     return with_invoice_date(invoice_lines(spark, root)).where(F.col("CustomerId").isNotNull())
 
 
-def purchase_ranking_frames(lines: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def purchase_ranking_frames(lines: DataFrame) -> DataFrame:
     """Rank, dense rank and running maximum of quantity per customer and day, as table operations.
 
     Lines are ordered by quantity descending, NULLs last. A customer-day holding a large share of
-    all lines is ranked in value-range buckets (see :func:`sluice.operators.windows.rank_by_value`)
-    instead of in one task.
+    all lines is reduced to its distinct quantities first (see
+    :func:`sluice.operators.windows.rank_by_value`).
     """
     ranked = rank_by_value(lines.select("CustomerId", "date", "Quantity"), ["CustomerId", "date"],
                            "Quantity", descending=True, rank_out="quantityRank",
-                           dense_out="quantityDenseRank", max_out="maxPurchaseQuantity",
-                           bucket_rows=bucket_rows)
+                           dense_out="quantityDenseRank", max_out="maxPurchaseQuantity")
     return ranked.select("CustomerId", "date", "Quantity", "quantityRank", "quantityDenseRank",
                          "maxPurchaseQuantity")
 
@@ -153,9 +152,8 @@ def purchase_ranking_sql(spark: SparkSession, lines: DataFrame) -> DataFrame:
     return spark.sql(PURCHASE_RANKING_VIEW_SQL.format(view=view))
 
 
-def purchase_ranking(spark: SparkSession, root: str,
-                     bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    return purchase_ranking_frames(_ranking_input(spark, root), bucket_rows)
+def purchase_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return purchase_ranking_frames(_ranking_input(spark, root))
 
 
 def purchase_ranking_via_sql(spark: SparkSession, root: str) -> DataFrame:
@@ -303,17 +301,22 @@ INVOICE_EXPORT_SCHEMA = T.StructType([
 ])
 
 
+# Values may hold line breaks, so each exported file is read back by one task and must stay small.
+EXPORT_FILE_ROWS = 1_000_000
+
+
 def export_invoices(lines: DataFrame, path: str) -> None:
     """Write invoice lines as headed CSV with an ISO ``date`` column, replacing earlier output."""
     out = with_invoice_date(lines).select(*[f.name for f in INVOICE_EXPORT_SCHEMA.fields])
-    write_csv(out, path, mode="overwrite", date_format="yyyy-MM-dd")
+    write_csv(out, path, mode="overwrite", date_format="yyyy-MM-dd", rows_per_file=EXPORT_FILE_ROWS)
 
 
 def export_invoices_csv(spark: SparkSession, root: str) -> DataFrame:
     """Export invoice lines to CSV below the session's work folder and read them back."""
     path = fresh_path(spark, "invoices-csv")
     export_invoices(invoice_lines(spark, root), path)
-    return scan_csv(spark, path, INVOICE_EXPORT_SCHEMA, header=True, date_format="yyyy-MM-dd")
+    return scan_csv(spark, path, INVOICE_EXPORT_SCHEMA, header=True, date_format="yyyy-MM-dd",
+                    multi_line=True)
 
 
 def export_round_trip_diff(spark: SparkSession, root: str) -> DataFrame:

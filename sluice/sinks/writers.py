@@ -10,11 +10,12 @@ SAVE_MODES = ("append", "overwrite", "errorifexists", "error", "ignore")
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", date_format: str = "yyyy-MM-dd",
-              header: bool = True) -> None:
+              header: bool = True, rows_per_file: int = 0) -> None:
     """Write headed CSV that reads back unchanged with :func:`sluice.sources.files.scan_csv`.
 
     Quotes inside values are doubled, leading and trailing spaces are kept, NULL is an empty
-    field and the empty string is written as ``""``.
+    field and the empty string is written as ``""``. ``rows_per_file`` starts a new file after so many
+    rows; 0 sets no limit.
     """
     (df.write.mode(mode)
        .option("header", header)
@@ -22,6 +23,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", date_format
        .option("quote", '"').option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("nullValue", "").option("emptyValue", '""')
+       .option("maxRecordsPerFile", rows_per_file)
        .csv(path))
 
 

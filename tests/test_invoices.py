@@ -110,13 +110,16 @@ def test_normalize_descriptions(spark, odd_dir):
         "SELECT DISTINCT Description FROM invoice_lines WHERE Description IS NOT NULL", odd_dir))
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_purchase_ranking_split_into_buckets(spark, data_root, tables):
-    root = f"{data_root}/{tables}"
-    assert_matches_sql(inv.purchase_ranking(spark, root, bucket_rows=2), inv.PURCHASE_RANKING_SQL,
-                       root)
-
-
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_export_round_trip_is_exact(spark, data_root, tables):
     assert inv.export_round_trip_diff(spark, f"{data_root}/{tables}").count() == 0
+
+
+def test_export_keeps_line_breaks(spark, tmp_path):
+    row = ("1", "S", 'made-up "name",\nsecond line', 1, "3/1/2025 8:05", 1.5, 7, "UK")
+    lines = spark.createDataFrame([row], "InvoiceNo string, StockCode string, Description string, Quantity int, "
+                                         "InvoiceDate string, UnitPrice double, CustomerId long, Country string")
+    inv.export_invoices(lines, str(tmp_path / "out"))
+    back = inv.scan_csv(spark, str(tmp_path / "out"), inv.INVOICE_EXPORT_SCHEMA, header=True,
+                        date_format="yyyy-MM-dd", multi_line=True).collect()
+    assert [r.Description for r in back] == [row[2]]

@@ -107,11 +107,11 @@ def test_bucketed_trailing_mean_equals_brute_force(spark, values, n, bucket_rows
 @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
 @given(rows=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 30),
                                st.one_of(st.none(), st.integers(0, 99))), max_size=40),
-       bucket_rows=st.integers(1, 6))
-def test_bucketed_running_max_equals_brute_force(spark, rows, bucket_rows):
+       bucket_span=st.integers(1, 6))
+def test_bucketed_running_max_equals_brute_force(spark, rows, bucket_span):
     df = spark.createDataFrame(rows, "g string, t long, v int")
     got = sorted((tuple(r) for r in running_max(
-        df, "v", "g", [F.col("t")], F.col("t"), bucket_rows=bucket_rows).collect()), key=repr)
+        df, "v", "g", [F.col("t")], F.col("t"), bucket_span=bucket_span).collect()), key=repr)
 
     def brute(g, t):
         vals = [v for (gg, tt, v) in rows if gg == g and tt <= t and v is not None]
@@ -130,17 +130,28 @@ def test_global_window_never_single_partition(spark, sf001):
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 @given(rows=st.lists(st.tuples(st.sampled_from(["a", "b"]),
-                               st.one_of(st.none(), st.integers(-5, 12))), max_size=40),
-       bucket_rows=st.integers(1, 6))
-def test_bucketed_rank_equals_plain_window(spark, rows, bucket_rows):
+                               st.one_of(st.none(), st.integers(-5, 12), st.just(-2**31))), max_size=40))
+def test_rank_by_value_equals_plain_window(spark, rows):
     from pyspark.sql import Window
 
     from sluice.operators.windows import rank_by_value
 
     df = spark.createDataFrame(rows, "g string, v int")
-    got = rank_by_value(df, "g", "v", bucket_rows=bucket_rows).select(
+    got = rank_by_value(df, "g", "v").select(
         "g", "v", "rank", "dense_rank", "running_max").collect()
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
     want = df.select("g", "v", F.rank().over(w), F.dense_rank().over(w),
                      F.max("v").over(w.rowsBetween(Window.unboundedPreceding, 0))).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
+
+
+def test_order_buckets_stay_even_on_skewed_and_extreme_keys(spark):
+    from sluice.operators.windows import order_buckets
+
+    keys = [-9 * 10**18, 9 * 10**18, *range(2000), *range(10**6, 10**6 + 10)]
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "er long, stock int")
+    sizes = [r["count"] for r in order_buckets(df, F.col("er"), 100).groupBy("_bucket").count().collect()]
+    assert max(sizes) <= 250 and len(sizes) >= 15
+    got = moving_average(df, "stock", "er", 2, bucket_rows=100).orderBy("er").collect()
+    ordered = [i for _, i in sorted((k, i) for i, k in enumerate(keys))]
+    assert [r["moving_avg"] for r in got] == pytest.approx(_brute_trailing(ordered, 2))

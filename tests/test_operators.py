@@ -181,6 +181,9 @@ def test_udf_surface(spark):
     mapped = map_rows(df, lambda r: {"id": r["id"], "n": len(r["text"] or "")}, "id long, n long")
     assert sorted(tuple(r) for r in mapped.collect()) == [(1, 3), (2, 0), (3, 0)]
 
+    big = spark.createDataFrame([(2**53 + 1,), (None,)], "n long")
+    assert {r.n for r in map_rows(big, lambda r: r, "n long").collect()} == {2**53 + 1, None}
+
     def words(text):
         for w in (text or "").split(" "):
             if w:
