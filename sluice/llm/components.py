@@ -18,6 +18,14 @@ def _smallest_known(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("least"))
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node either points to one smaller node or is only pointed to."""
+    roles = (edges.select(F.col("a").alias("node"), F.lit(1).alias("points"), F.lit(0).alias("target"))
+             .union(edges.select("b", F.lit(0), F.lit(1))))
+    return (roles.groupBy("node").agg((F.sum("points") + F.max("target")).alias("roles"))
+            .where("roles > 1").isEmpty())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of ``links``.
 
@@ -30,8 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = (links.where(first != second)
              .select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"))
              .distinct().checkpoint())
-    before = None
-    while True:
+    while not _all_stars(edges):
         # Larger neighbours go to the smallest node that their neighbour knows, itself included.
         both = edges.union(edges.select("b", "a"))
         large = (both.where("b > a").join(_smallest_known(both), "a")
@@ -41,9 +48,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = (pulled.select(F.col("b").alias("a"), F.col("least").alias("b"))
                  .union(pulled.select("a", F.col("least").alias("b")))
                  .where("a <> b").distinct().checkpoint())
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == before:
-            break
-        before = state
     return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .union(edges.select("b", "b").distinct()))
