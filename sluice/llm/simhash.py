@@ -79,7 +79,9 @@ def _index(prints: DataFrame, max_bits: int) -> DataFrame:
         segment = F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << width) - 1))
         keys += [F.struct(segment.bitwiseAND(F.lit(~(1 << i))).alias("rest"), F.lit(low + i).alias("bit"))
                  for i in range(width)]
-    return prints.select("*", F.explode(F.array(*keys)).alias("key"))
+    # Few bytes become many rows here, so they are spread first; by number, or they would be merged again.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return prints.repartition(tasks, "fingerprint").select("*", F.explode(F.array(*keys)).alias("key"))
 
 
 def _distance(a: str, b: str):
