@@ -20,7 +20,10 @@ def _existing_ledger(spark: SparkSession, path: str) -> DataFrame:
 
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        # Only a missing ledger is a new one; taking an unreadable one for empty would load all again.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
 

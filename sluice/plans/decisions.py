@@ -3,23 +3,31 @@
 Messages arrive in ``quote_responses`` (one row per delivery; a redelivered message repeats its
 ``msg_id`` with identical content). Each document is prepared with JVM-side regex (bulky
 elements removed, transport quoting undone) and parsed once by
-:func:`sluice.functions.xml_columns.parse_decision`. Jobs that count messages once de-duplicate on
-``msg_id`` before parsing, so redeliveries are never parsed twice.
+:func:`sluice.functions.xml_columns.parse_decision`. Jobs that count messages once remove redeliveries
+after parsing, so that only short parsed rows are shuffled, never documents.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.functions.scalars import year_month
-from sluice.functions.xml_columns import parse_decision, prepare_decision, split_well_formed
-from sluice.operators.relational import cached
+from sluice.functions.xml_columns import (DECISION_TYPE, parse_decision, prepare_decision,
+                                          split_well_formed)
 from sluice.session import fresh_path
 from sluice.sources.files import scan_csv
 from sluice.sources.tables import read_table
 
 DECISION_COLUMNS = ("quoteId", "company", "line", "reasons")
+REJECT_COLUMNS = ("msg_id", "quote_id", "state_cd", "response_xml")
+
+# Stored outcomes: a document is either accepted, with its decision, or rejected, as received.
+OUTCOME_SCHEMA = T.StructType(
+    [DECISION_TYPE[c] for c in DECISION_COLUMNS]
+    + [T.StructField("msg_id", T.LongType())]
+    + [T.StructField(c, T.StringType()) for c in (*REJECT_COLUMNS[1:], "outcome")])
 
 
 def quote_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -36,22 +44,10 @@ def unique_messages(responses: DataFrame) -> DataFrame:
     return responses.distinct()
 
 
-def unique_prepared_messages(responses: DataFrame) -> DataFrame:
-    """One row per ``msg_id`` with its document already stripped and unquoted (column ``doc``).
-
-    Preparation runs before de-duplication, so the shuffle that removes redeliveries carries the
-    short prepared documents rather than the raw ones with their bulky free-text elements.
-    """
-    prepared = responses.where(F.col("response_xml").isNotNull()).select(
-        "msg_id", "quote_id", "state_cd", prepare_decision("response_xml").alias("doc"))
-    return unique_messages(prepared)
-
-
 def unique_decisions(responses: DataFrame) -> DataFrame:
-    """Accepted decisions of unique messages, parsed once each."""
-    accepted, _ = split_well_formed(unique_prepared_messages(responses), "doc", "decision",
-                                    prepared=True)
-    return accepted
+    """``msg_id``, ``quote_id``, ``state_cd`` and ``decision`` of each accepted message, once each."""
+    accepted, _ = decisions_and_rejects(responses)
+    return unique_messages(accepted.select("msg_id", "quote_id", "state_cd", "decision"))
 
 
 def clean_state(c: str = "state_cd"):
@@ -78,28 +74,39 @@ def decisions_and_rejects(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_well_formed(responses, "response_xml", "decision")
 
 
-def etl_xml_decisions_to(responses: DataFrame, out_path: str, rejects_path: str) -> None:
-    """Write accepted decisions as nested Parquet and rejected messages as a side table.
+def etl_xml_decisions_to(responses: DataFrame, out_path: str) -> None:
+    """Write accepted decisions as nested Parquet, and rejected messages beside them.
 
-    Both outputs are overwritten. Parsed rows are kept (in memory, spilling to disk) for the two
-    writes, so every document is parsed once.
+    One pass parses every document once and writes both, partitioned by ``outcome``; earlier output is
+    overwritten. Read them with :func:`read_decisions` and :func:`read_rejects`.
     """
     parsed = responses.where(F.col("response_xml").isNotNull()).withColumn(
         "decision", parse_decision(prepare_decision("response_xml")))
-    with cached(parsed):
-        parsed.where(F.col("decision.ok")) \
-            .select(*[F.col(f"decision.{c}").alias(c) for c in DECISION_COLUMNS]) \
-            .write.mode("overwrite").parquet(out_path)
-        parsed.where(~F.col("decision.ok")) \
-            .select("msg_id", "quote_id", "state_cd", "response_xml") \
-            .write.mode("overwrite").parquet(rejects_path)
+    ok = F.col("decision.ok")
+    outcomes = parsed.select(
+        *[F.when(ok, F.col(f"decision.{c}")).alias(c) for c in DECISION_COLUMNS],
+        *[F.when(~ok, F.col(c)).alias(c) for c in REJECT_COLUMNS],
+        F.when(ok, "accepted").otherwise("rejected").alias("outcome"))
+    outcomes.write.mode("overwrite").partitionBy("outcome").parquet(out_path)
+
+
+def read_decisions(spark: SparkSession, path: str) -> DataFrame:
+    """Accepted decisions that :func:`etl_xml_decisions_to` wrote."""
+    stored = spark.read.schema(OUTCOME_SCHEMA).parquet(path)
+    return stored.where("outcome = 'accepted'").select(*DECISION_COLUMNS)
+
+
+def read_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """Rejected messages that :func:`etl_xml_decisions_to` wrote, as received."""
+    stored = spark.read.schema(OUTCOME_SCHEMA).parquet(path)
+    return stored.where("outcome = 'rejected'").select(*REJECT_COLUMNS)
 
 
 def etl_xml_decisions(spark: SparkSession, root: str) -> DataFrame:
     """Nested decision rows (redelivered copies included), written as Parquet and read back."""
-    out, rejects = fresh_path(spark, "xml-decisions"), fresh_path(spark, "xml-rejects")
-    etl_xml_decisions_to(quote_responses(spark, root), out, rejects)
-    return spark.read.parquet(out)
+    out = fresh_path(spark, "xml-decisions")
+    etl_xml_decisions_to(quote_responses(spark, root), out)
+    return read_decisions(spark, out)
 
 
 def xml_reject_report(spark: SparkSession, root: str) -> DataFrame:
@@ -108,6 +115,20 @@ def xml_reject_report(spark: SparkSession, root: str) -> DataFrame:
     return rejected.select("msg_id", "quote_id", "state_cd", "response_xml")
 
 
+def leading_date(c: str) -> Column:
+    """The date that a text begins with (``yyyy-MM-dd`` or ``yyyyMMdd``); NULL if none or impossible."""
+    parts = r"(?s)\A([0-9]{4})(-?)([0-9]{2})\2([0-9]{2}).*\z"
+    return F.when(F.col(c).rlike(parts), F.regexp_replace(c, parts, "$1-$3-$4").try_cast("date"))
+
+
+def reject_counts_by_state_day(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct rejected messages per cleaned state and day, to see where repairs matter most."""
+    responses = quote_responses(spark, root).select(
+        "msg_id", "response_xml", clean_state().alias("state"), leading_date("msg_start_ts").alias("day"))
+    _, rejected = decisions_and_rejects(responses)
+    return rejected.groupBy("state", "day").agg(F.count_distinct("msg_id").alias("rejects"))
+
+
 def decision_header_fields(spark: SparkSession, root: str) -> DataFrame:
     """Per accepted message: its own quote id and state next to the ids read from its XML."""
     accepted = unique_decisions(quote_responses(spark, root))

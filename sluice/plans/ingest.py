@@ -8,12 +8,12 @@ One run:
 4. freezes that per-file plan with ``checkpoint()`` so later steps see the same files even though
    the ledger changes during the run;
 5. splits the lines of loadable files by their own headers (one pass, no per-layout scans) and
-   writes them partitioned by ``dateof`` and ``file_key`` with dynamic partition overwrite;
+   writes them to the run's own folder, partitioned by ``dateof`` inside;
 6. appends one ledger row per considered file: ``loaded`` with its header width, or ``skipped``.
 
-The data write replaces exactly the partitions of the files it loads, so a rerun after a crash
-between the data write and the ledger append rewrites identical partitions instead of adding
-duplicates. Files with different layouts land in one table; reading it back with the declared
+A run's number follows from the ledger, so a rerun after a crash between the data write and the
+ledger append replaces the folder of the failed run as a whole, whichever files it considers. The
+number of folders depends on runs and dates, not on files. Files with different layouts land in one table; reading it back with the declared
 schema gives NULL for columns a file lacks. A run with nothing new writes nothing.
 """
 
@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.scalars import parse_int
-from sluice.operators.joins import broadcast_if_small, pending_files
+from sluice.operators.joins import pending_files
 from sluice.plans.hits import HITS_CTE_SQL, parsed_hits
 from sluice.plans.landing import (HIT_COLUMNS, column_positions, data_files, header_layouts,
                                   match_headers, split_fields, with_times)
-from sluice.session import fresh_path, fresh_table_name
+from sluice.session import fresh_path, fresh_table_name, work_root
 from sluice.sinks.writers import write_bucketed
 from sluice.sources.tables import read_table
 
@@ -95,8 +95,9 @@ def ingest_run(
 
     ``ledger`` holds earlier outcomes; new outcomes are appended to the Parquet table at
     ``ledger_path`` (usually the table ``ledger`` was read from). Returns the run's outcomes and the
-    rows it appended, read back from ``out_path``.
+    rows it appended, read back from ``out_path``. ``out_path`` must belong to that ledger alone.
     """
+    work_root(spark)
     plan = plan_ingest(listing, headers, ledger, retry_skipped)
     # Freeze the plan: the ledger is appended to below, which would change a recomputation.
     plan = plan.checkpoint(eager=True)
@@ -108,10 +109,11 @@ def ingest_run(
 
     loaded = plan.where(F.col("status") == "loaded")
     rows = with_times(split_fields(lines, column_positions(loaded)), HIT_COLUMNS)
-    # No shuffle before the write: lines of one file sit in few tasks, so each task writes few
-    # (dateof, file_key) folders, and the load stays a map-only job.
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("dateof", "file_key").parquet(out_path))
+    # No shuffle before the write: lines of one file sit in few tasks and cover few dates, so the
+    # load stays a map-only job that writes few files.
+    run_path = f"{out_path}/run_id={run_id}"
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("dateof").parquet(run_path))
 
     outcomes = plan.select(
         "path", "file_key", "status",
@@ -120,10 +122,7 @@ def ingest_run(
         F.localtimestamp().alias("recorded_at"))
     outcomes.write.mode("append").parquet(ledger_path)
 
-    loaded_keys = broadcast_if_small(loaded.select("file_key"))
-    appended = read_hit_table(spark, out_path).join(loaded_keys, "file_key", "left_semi") \
-        .select(*HIT_TABLE_COLUMNS)
-    return IngestResult(run_id, outcomes, appended)
+    return IngestResult(run_id, outcomes, read_hit_table(spark, run_path))
 
 
 def empty_hits(spark: SparkSession) -> DataFrame:

@@ -9,12 +9,12 @@ NULL time and date.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.functions.scalars import (change_case, contains_any, days_between, has_word,
-                                      months_apart, pad_text, parse_us_minute, power_offset,
+from sluice.functions.scalars import (change_case, contains_any, days_between, empty_to_null, has_word,
+                                      months_apart, pad_text, parse_int, parse_us_minute, power_offset,
                                       replace_terms, shift_days, split_words, translate_chars,
                                       trim_text)
 from sluice.operators import aggregates as agg
@@ -319,6 +319,44 @@ def export_invoices_csv(spark: SparkSession, root: str) -> DataFrame:
                     multi_line=True)
 
 
+# A CSV value: in quotes, where an inner quote is written twice, or plain up to the next comma.
+_CSV_VALUE = r"""(?:"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|)"""
+
+INVOICE_CSV_COLUMNS = ("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice",
+                       "CustomerId", "Country")
+
+
+def parse_invoice_csv(records: DataFrame, record: str = "line") -> DataFrame:
+    """Typed invoice lines from headerless CSV records; malformed and blank ones are left out.
+
+    A record is malformed if it does not have exactly one value per column, leaves a quote open, has
+    text after a closing quote, or holds a number that does not fit its type. Empty values are NULL.
+    """
+    # With a comma in front, every value is matched together with its comma, empty ones too.
+    line = F.concat(F.lit(","), F.col(record))
+    whole = rf"\A(?:,{_CSV_VALUE}){{{len(INVOICE_CSV_COLUMNS)}}}\z"
+    values = records.where(line.rlike(whole)).select(
+        F.regexp_extract_all(line, F.lit(f",({_CSV_VALUE})"), F.lit(1)).alias("values"))
+
+    def plain(i: int) -> Column:
+        value = F.get("values", i)
+        inner = F.replace(F.expr(f"substring(values[{i}], 2, length(values[{i}]) - 2)"), F.lit('""'), F.lit('"'))
+        return empty_to_null(F.when(value.startswith('"'), inner).otherwise(value))
+
+    texts = values.select(*(plain(i).alias(name) for i, name in enumerate(INVOICE_CSV_COLUMNS)))
+    price = F.when(F.col("UnitPrice").rlike(r"\A-?[0-9]+(?:\.[0-9]+)?\z"), F.col("UnitPrice").try_cast("double"))
+    numbers = {"Quantity": parse_int("Quantity"), "UnitPrice": price, "CustomerId": parse_int("CustomerId", "bigint")}
+    fits = F.lit(True)
+    for name, number in numbers.items():
+        fits = fits & (F.col(name).isNull() | number.isNotNull())
+    return texts.where(fits).withColumns(numbers)
+
+
+def invoice_csv_drop_malformed(spark: SparkSession, root: str) -> DataFrame:
+    """The tills' CSV exports as typed invoice lines, without their malformed records."""
+    return parse_invoice_csv(read_table(spark, root, "invoice_csv"))
+
+
 def export_round_trip_diff(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose count differs between the invoice lines and their CSV export read back.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SAVE_MODES = ("append", "overwrite", "errorifexists", "error", "ignore")
 
@@ -57,12 +58,17 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
 
 
 def write_bucketed(df: DataFrame, table: str, n: int, by: Sequence[str],
-                   sort_by: Sequence[str] = (), mode: str = "overwrite", path: str | None = None) -> None:
-    """Save a catalog table hash-bucketed into ``n`` buckets, sorted within each bucket.
+                   sort_by: Sequence[str] = (), mode: str = "overwrite", path: str | None = None,
+                   files_per_bucket: int = 4) -> None:
+    """Save a catalog table hash-bucketed into ``n`` buckets, sorted within each file.
 
-    Later joins and aggregates on ``by`` read the buckets without a shuffle.
+    Later joins and aggregates on ``by`` read the buckets without a shuffle. Rows are dealt by bucket
+    first, so a bucket has at most ``files_per_bucket`` files however many tasks there are, and a
+    bucket with a very frequent key is written by as many tasks.
     """
-    writer = df.write.mode(mode).format("parquet").bucketBy(n, *by)
+    bucket = F.pmod(F.hash(*by), F.lit(n))
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_bucket))
+    writer = df.repartition(bucket, part).write.mode(mode).format("parquet").bucketBy(n, *by)
     if sort_by:
         writer = writer.sortBy(*sort_by)
     if path:

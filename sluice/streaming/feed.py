@@ -102,11 +102,8 @@ def run_until_stopped(spark: SparkSession, landing_path: str, names_path: str, o
 def _write_batch_partials(out_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # Overwriting the batch's own folder makes a replayed batch replace itself.
-        keys = ["dateof", "web_browser"]
-        batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("hits")) \
-            .write.mode("overwrite").parquet(f"{out_path}/hits/batch={batch_id}")
-        batch.select(*keys, "visitor_id").where(F.col("visitor_id").isNotNull()).distinct() \
-            .write.mode("overwrite").parquet(f"{out_path}/visitors/batch={batch_id}")
+        batch.groupBy("dateof", "web_browser", "visitor_id").agg(F.count(F.lit(1)).alias("hits")) \
+            .write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
     return write
 
@@ -123,10 +120,10 @@ def stream_daily_counts(
 ) -> StreamingQuery:
     """Maintain per-day, per-browser partial counts as feed files land.
 
-    Each micro-batch writes its hit counts per (dateof, web_browser) and its distinct
-    (dateof, web_browser, visitor) triples into folders named by batch id, replacing them if the
-    batch is replayed after a restart. :func:`read_daily_counts` combines the partials, so counts
-    are current after every batch without re-reading the raw feed.
+    Each micro-batch is parsed once and writes its hits per day, browser and visitor into a folder
+    named by batch id, which it replaces if it is replayed after a restart.
+    :func:`read_daily_counts` combines these partials, so counts are current after every batch
+    without re-reading the raw feed.
     """
     names = read_name_file(spark, names_path)
     rows = feed_rows(read_feed_stream(spark, landing_path, max_files_per_trigger), names)
@@ -139,12 +136,8 @@ def stream_daily_counts(
 
 def read_daily_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """Hits and distinct visitors per (dateof, web_browser) from the stream's partials."""
-    keys = ["dateof", "web_browser"]
-    hits = (spark.read.schema("dateof date, web_browser string, hits long, batch long")
-            .parquet(f"{out_path}/hits").groupBy(*keys).agg(F.sum("hits").alias("hits")))
-    visitors = (spark.read.schema("dateof date, web_browser string, visitor_id string, batch long")
-                .parquet(f"{out_path}/visitors")
-                .groupBy(*keys).agg(F.count_distinct("visitor_id").alias("visitors")))
-    joined = hits.join(visitors, [hits[k].eqNullSafe(visitors[k]) for k in keys], "left")
-    return joined.select(*[hits[k] for k in keys], hits["hits"],
-                         F.coalesce(visitors["visitors"], F.lit(0).cast("long")).alias("visitors"))
+    partials = spark.read.schema(
+        "dateof date, web_browser string, visitor_id string, hits long, batch long").parquet(out_path)
+    visitors = partials.groupBy("dateof", "web_browser", "visitor_id").agg(F.sum("hits").alias("hits"))
+    return visitors.groupBy("dateof", "web_browser").agg(
+        F.sum("hits").alias("hits"), F.count("visitor_id").alias("visitors"))

@@ -161,12 +161,25 @@ def test_decisions_from_csv_files_match_table(spark, sf001, tmp_path):
     write_csv(responses, path, mode="overwrite", header=False)
     from_csv = decisions.read_quote_messages_csv(spark, path)
     assert normalized_rows(from_csv.collect()) == normalized_rows(responses.collect())
-    out_a, rej_a = str(tmp_path / "a"), str(tmp_path / "ra")
-    out_b, rej_b = str(tmp_path / "b"), str(tmp_path / "rb")
-    decisions.etl_xml_decisions_to(from_csv, out_a, rej_a)
-    decisions.etl_xml_decisions_to(responses, out_b, rej_b)
-    assert normalized_rows(spark.read.parquet(out_a).collect()) == \
-        normalized_rows(spark.read.parquet(out_b).collect())
+    out_a, out_b = str(tmp_path / "a"), str(tmp_path / "b")
+    decisions.etl_xml_decisions_to(from_csv, out_a)
+    decisions.etl_xml_decisions_to(responses, out_b)
+    for read in (decisions.read_decisions, decisions.read_rejects):
+        assert normalized_rows(read(spark, out_a).collect()) == normalized_rows(read(spark, out_b).collect())
+    assert normalized_rows(decisions.read_rejects(spark, out_b).collect()) == \
+        normalized_rows(decisions.xml_reject_report(spark, sf001).collect())
+
+
+def test_reject_counts_by_state_and_day(spark, tmp_path):
+    # Messages made up for the test: a redelivery, unclean states, dates in both forms and none.
+    rows = [(1, " ny", "2024-03-15 10:00:00", "<a>"), (1, " ny", "2024-03-15 10:00:00", "<a>"),
+            (2, "NY ", "20240315", "<a>"), (3, "NY", "2024-02-30", "<a>"), (4, None, None, "x"),
+            (5, "NY", "2024", "<a>"), (6, "NY", "2024-03-15", "<a/>"), (7, "NY", "2024-03-15", None)]
+    (spark.createDataFrame(rows, "msg_id long, state_cd string, msg_start_ts string, response_xml string")
+     .write.parquet(str(tmp_path / "quote_responses.parquet")))
+    got = decisions.reject_counts_by_state_day(spark, str(tmp_path)).collect()
+    assert {(r.state, str(r.day), r.rejects) for r in got} == {
+        ("NY", "2024-03-15", 2), ("NY", "None", 2), (None, "None", 1)}
 
 
 def test_self_closing_elements_have_no_content(spark):

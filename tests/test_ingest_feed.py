@@ -42,9 +42,15 @@ def test_ingest_rerun_and_replay_add_nothing(spark, sf001):
     assert again.appended is None
     assert ingest.read_hit_table(spark, out).count() == n
 
-    # A replay after a crash before the ledger append rewrites the same partitions.
+    # A replay after a crash before the ledger append replaces the run, also if it takes other files.
     ingest.ingest_run(spark, listing, headers, lines, ledger, out, fresh_path(spark, "t-ledger2"))
     assert ingest.read_hit_table(spark, out).count() == n
+    path = first.header_widths.first().path
+    one = listing.where(F.concat_ws("/", "bucket", "object_key") == path)
+    more, fewer = (ingest.ingest_run(spark, files, headers, lines, ledger.limit(0), out + "-replayed",
+                                     fresh_path(spark, "t-ledger")) for files in (listing, one))
+    assert fewer.run_id == more.run_id == 1
+    assert ingest.read_hit_table(spark, out + "-replayed").count() == fewer.appended.count()
 
     outcomes = spark.read.parquet(ledger_path)
     assert outcomes.where("status = 'skipped' AND n_columns IS NOT NULL").count() == 0
@@ -83,6 +89,27 @@ def test_bucketed_table(spark, sf001):
     assert "Exchange" not in plan, "aggregating on the bucket key must not shuffle"
 
 
+def test_buckets_have_few_files(spark, tmp_path):
+    from collections import Counter
+
+    from sluice.session import fresh_table_name
+    from sluice.sinks.writers import write_bucketed
+
+    # Many tasks, and one key that has nine tenths of all rows.
+    df = spark.range(0, 20_000, 1, 40).selectExpr("id", "IF(id % 10 = 0, id, -1) AS k")
+    name = fresh_table_name("few_files")
+    write_bucketed(df, name, 4, ["k"], path=str(tmp_path / name), files_per_bucket=3)
+    files = [f for f in os.listdir(tmp_path / name) if f.endswith(".parquet")]
+    assert max(Counter(f.split("_")[1].split(".")[0] for f in files).values()) <= 3
+    assert spark.table(name).count() == 20_000
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_late_file_arrivals_match_sql(spark, data_root, tables):
+    root = f"{data_root}/{tables}"
+    assert_matches_sql(feed.late_file_arrivals(spark, root), feed.LATE_FILE_ARRIVALS_SQL, root)
+
+
 def test_inferred_types(spark, sf001):
     df = hits.infer_hit_column_types(spark, sf001)
     types = dict(df.dtypes)

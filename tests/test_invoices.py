@@ -123,3 +123,18 @@ def test_export_keeps_line_breaks(spark, tmp_path):
     back = inv.scan_csv(spark, str(tmp_path / "out"), inv.INVOICE_EXPORT_SCHEMA, header=True,
                         date_format="yyyy-MM-dd", multi_line=True).collect()
     assert [r.Description for r in back] == [row[2]]
+
+
+def test_invoice_csv_drops_malformed_records(spark):
+    # Records made up for the test; those after the gap are malformed.
+    good = ['1,a,"x, ""y""",3,3/2/2025 11:53,4.95,12004,Japan', ',,"",,,,,', '2,b\\,say "hi" ,-3,,5,,"UK"',
+            '"4",c,"line\nbreak","7",,"1.50","9",']
+    bad = ['', '  ', '1,2,3', '1,a,x,3,,4.95,12004,Japan,', '1,a,"x,3,,4.95,12004,Japan', '1,a,"x"y,3,,4,1,J',
+           '1,a,x,3.0,,4.95,12004,Japan', '1,a,x,3,,4.,12004,Japan', '1,a,x,3000000000,,4,1,J', '1,a,x, 3,,4,1,J']
+    df = spark.createDataFrame([(r,) for r in good + bad] + [(None,)], "line string")
+    parsed = inv.parse_invoice_csv(df)
+    assert {tuple(r) for r in parsed.collect()} == {
+        ("1", "a", 'x, "y"', 3, "3/2/2025 11:53", 4.95, 12004, "Japan"), (None,) * 8,
+        ("2", "b\\", 'say "hi" ', -3, None, 5.0, None, "UK"), ("4", "c", "line\nbreak", 7, None, 1.5, 9, None)}
+    assert parsed.count() == parsed.select("Country").count() == len(good)
+    assert dict(parsed.dtypes)["Quantity"] == "int" and dict(parsed.dtypes)["CustomerId"] == "bigint"

@@ -159,7 +159,10 @@ def test_date_scalars(spark):
     assert r.m == pytest.approx(-16.67741935) and r.d == -7
     assert r.ym == r.ym_udf == "202403" and r.s == r.s_udf == "20240315"
     stamped = S.stamp_now(df).select("current_date", "current_ts").collect()[0]
-    assert stamped.current_date == stamped.current_ts.date() or stamped.current_date is not None
+    assert abs(stamped.current_ts.replace(tzinfo=None) - dt.datetime.now()) < dt.timedelta(days=1)
+    assert abs(stamped.current_date - stamped.current_ts.date()) <= dt.timedelta(days=1)
+    packed = S.pack_struct(df, "both", ["ts", "short"]).select("both").first()[0]
+    assert packed.asDict() == {"ts": df.first().ts, "short": df.first().short}
 
 
 def test_event_time_rules(spark):
