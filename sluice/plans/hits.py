@@ -8,7 +8,7 @@ large share of all lines before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.patterns import find_all
@@ -116,6 +116,41 @@ def visitor_running_max_time_spent(spark: SparkSession, root: str) -> DataFrame:
     return out.select("visitor_id", "hit_id", "times", "time_spent", "running_max")
 
 
+# A visit ends when more than this many seconds pass without a hit.
+VISIT_GAP_SECONDS = 1800
+
+
+def sessions(hits: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Visits of each visitor: first and last time, distinct hits, entry and exit page.
+
+    Hits are first reduced to slots as long as the gap. A slot never holds two visits, so only slots,
+    a few dozen a day however busy the visitor, have to be put in order.
+    """
+    slot = F.floor(F.unix_timestamp("times") / gap_seconds).alias("slot")
+    place = F.struct("times", parse_int("hit_id", "bigint").alias("n"), "page_url")
+    timed = hits.where(F.col("visitor_id").isNotNull() & F.col("times").isNotNull()).select(
+        "visitor_id", "hit_id", slot, place.alias("place"))
+    slots = timed.groupBy("visitor_id", "slot").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    by_slot = Window.partitionBy("visitor_id").orderBy("slot")
+    before = F.lag("last.times").over(by_slot)
+    begins = before.isNull() | (F.col("first.times") > before + F.make_dt_interval(secs=F.lit(gap_seconds)))
+    start = F.max(F.when(F.col("begins"), F.col("first.times"))).over(by_slot)
+    visits = slots.withColumn("begins", begins).withColumn("session_start", start)
+    bounds = visits.groupBy("visitor_id", "session_start").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"))
+    counted = (timed.select("visitor_id", "slot", "hit_id").distinct()
+               .join(visits.select("visitor_id", "slot", "session_start"), ["visitor_id", "slot"])
+               .groupBy("visitor_id", "session_start").agg(F.count_distinct("hit_id").alias("hits")))
+    return bounds.join(counted, ["visitor_id", "session_start"]).select(
+        "visitor_id", "session_start", F.col("last.times").alias("session_end"), "hits",
+        F.col("first.page_url").alias("entry_page"), F.col("last.page_url").alias("exit_page"))
+
+
+def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each visitor's visits, across midnight and files, parted by half an hour without a hit."""
+    return sessions(parsed_hits(spark, root))
+
+
 def hits_rollup_day_connection(spark: SparkSession, root: str) -> DataFrame:
     """Hit totals per (day, connection type), per day and overall, with the grouping level."""
     hits = parsed_hits(spark, root)
@@ -306,3 +341,25 @@ WITH files AS (
 SELECT f.object_key, f.file_key, CAST(len(u.names) AS INTEGER) AS n_columns, u.names AS column_names
 FROM files f LEFT JOIN usable u ON f.file_key = u.file_key
 """
+
+VISITOR_SESSIONS_SQL = HITS_CTE_SQL + """
+, t AS (
+  SELECT visitor_id, times, hit_id, page_url,
+         CASE WHEN regexp_matches(hit_id, '^-?[0-9]+$') THEN TRY_CAST(hit_id AS BIGINT) END AS n
+  FROM hits WHERE visitor_id IS NOT NULL AND times IS NOT NULL
+), g AS (
+  SELECT *, times - lag(times) OVER (PARTITION BY visitor_id ORDER BY times) > INTERVAL 30 MINUTE AS late
+  FROM t
+), s AS (
+  SELECT *, count(*) FILTER (WHERE late) OVER (PARTITION BY visitor_id ORDER BY times) AS visit FROM g
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY visitor_id, visit
+                               ORDER BY times, n NULLS FIRST, page_url NULLS FIRST) AS i,
+         row_number() OVER (PARTITION BY visitor_id, visit
+                            ORDER BY times DESC, n DESC NULLS LAST, page_url DESC NULLS LAST) AS j
+  FROM s
+)
+SELECT visitor_id, min(times) AS session_start, max(times) AS session_end, count(DISTINCT hit_id) AS hits,
+       max(page_url) FILTER (WHERE i = 1) AS entry_page, max(page_url) FILTER (WHERE j = 1) AS exit_page
+FROM r GROUP BY visitor_id, visit
+"""

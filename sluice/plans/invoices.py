@@ -22,7 +22,7 @@ from sluice.operators.relational import (drop_nulls, fill_nulls, flag_and_filter
                                          take_rows)
 from sluice.operators.windows import rank_by_value
 from sluice.session import fresh_path, fresh_table_name
-from sluice.sinks.writers import write_csv, write_with_mode
+from sluice.sinks.writers import query_view, write_csv, write_with_mode
 from sluice.sources.files import scan_csv
 from sluice.sources.tables import read_table
 
@@ -160,6 +160,48 @@ def purchase_ranking_via_sql(spark: SparkSession, root: str) -> DataFrame:
     return purchase_ranking_sql(spark, _ranking_input(spark, root))
 
 
+# Per customer and day first, so that only days have to be compared.
+PEAK_PURCHASE_DAY_VIEW_SQL = """
+WITH days AS (
+  SELECT CustomerId, date, max(Quantity) AS quantity FROM {view}
+  WHERE CustomerId IS NOT NULL AND date IS NOT NULL AND Quantity IS NOT NULL
+  GROUP BY CustomerId, date
+), peaks AS (
+  SELECT CustomerId, date, quantity, max(quantity) OVER (PARTITION BY CustomerId) AS peak FROM days
+)
+SELECT CustomerId, date, quantity AS maxPurchaseQuantity FROM peaks WHERE quantity = peak
+"""
+
+
+def customer_peak_purchase_day(spark: SparkSession, root: str) -> DataFrame:
+    """The days on which each customer bought their largest quantity in one line, asked in SQL."""
+    view = fresh_table_name("dated_invoice_lines")
+    return query_view(spark, with_invoice_date(invoice_lines(spark, root)), view,
+                      PEAK_PURCHASE_DAY_VIEW_SQL.format(view=view))
+
+
+def product_pairs(lines: DataFrame) -> DataFrame:
+    """For every two stock codes that share an invoice: invoices with both, and with each.
+
+    An invoice is first reduced to its distinct codes, so its pairs are bounded by the catalogue,
+    however many lines it has. Cancellations (numbers starting with C) are left out.
+    """
+    held = lines.where(~F.col("InvoiceNo").startswith("C") & F.col("StockCode").isNotNull()).select(
+        "InvoiceNo", "StockCode").distinct()
+    one, other = held.toDF("InvoiceNo", "code_a"), held.toDF("InvoiceNo", "code_b")
+    pairs = (one.join(other, "InvoiceNo").where("code_a < code_b")
+             .groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("invoices")))
+    alone = held.groupBy("StockCode").agg(F.count(F.lit(1)).alias("n"))
+    return (pairs.join(alone.toDF("code_a", "invoices_a"), "code_a")
+            .join(alone.toDF("code_b", "invoices_b"), "code_b")
+            .select("code_a", "code_b", "invoices", "invoices_a", "invoices_b"))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """How many invoices hold each two products together, for recommendations and shelf planning."""
+    return product_pairs(invoice_lines(spark, root))
+
+
 # ------------------------------------------------------------------ grouping sets and pivots
 
 def quantity_rollup_date_country(spark: SparkSession, root: str) -> DataFrame:
@@ -326,30 +368,39 @@ INVOICE_CSV_COLUMNS = ("InvoiceNo", "StockCode", "Description", "Quantity", "Inv
                        "CustomerId", "Country")
 
 
-def parse_invoice_csv(records: DataFrame, record: str = "line") -> DataFrame:
-    """Typed invoice lines from headerless CSV records; malformed and blank ones are left out.
+def read_invoice_csv(records: DataFrame, record: str = "line") -> DataFrame:
+    """``records`` with ``invoice_line``, the typed values of each headerless CSV record.
 
-    A record is malformed if it does not have exactly one value per column, leaves a quote open, has
+    It is NULL for malformed and blank records. A record is malformed if it does not have exactly one value per column, leaves a quote open, has
     text after a closing quote, or holds a number that does not fit its type. Empty values are NULL.
     """
     # With a comma in front, every value is matched together with its comma, empty ones too.
     line = F.concat(F.lit(","), F.col(record))
     whole = rf"\A(?:,{_CSV_VALUE}){{{len(INVOICE_CSV_COLUMNS)}}}\z"
-    values = records.where(line.rlike(whole)).select(
-        F.regexp_extract_all(line, F.lit(f",({_CSV_VALUE})"), F.lit(1)).alias("values"))
+    values = F.when(line.rlike(whole), F.regexp_extract_all(line, F.lit(f",({_CSV_VALUE})"), F.lit(1)))
 
     def plain(i: int) -> Column:
-        value = F.get("values", i)
-        inner = F.replace(F.expr(f"substring(values[{i}], 2, length(values[{i}]) - 2)"), F.lit('""'), F.lit('"'))
+        value = F.get("_values", i)
+        inner = F.replace(F.expr(f"substring(_values[{i}], 2, length(_values[{i}]) - 2)"), F.lit('""'), F.lit('"'))
         return empty_to_null(F.when(value.startswith('"'), inner).otherwise(value))
 
-    texts = values.select(*(plain(i).alias(name) for i, name in enumerate(INVOICE_CSV_COLUMNS)))
-    price = F.when(F.col("UnitPrice").rlike(r"\A-?[0-9]+(?:\.[0-9]+)?\z"), F.col("UnitPrice").try_cast("double"))
-    numbers = {"Quantity": parse_int("Quantity"), "UnitPrice": price, "CustomerId": parse_int("CustomerId", "bigint")}
-    fits = F.lit(True)
+    # Exploding a single value keeps it from being worked out again wherever it is used.
+    once = lambda value: F.explode(F.array(value))
+    texts = records.withColumn("_values", once(values)).withColumn(
+        "_texts", F.struct(*(plain(i).alias(name) for i, name in enumerate(INVOICE_CSV_COLUMNS))))
+    price = F.col("_texts.UnitPrice")
+    numbers = {"Quantity": parse_int("_texts.Quantity"), "CustomerId": parse_int("_texts.CustomerId", "bigint"),
+               "UnitPrice": F.when(price.rlike(r"\A-?[0-9]+(?:\.[0-9]+)?\z"), price.try_cast("double"))}
+    fits = F.col("_values").isNotNull()
     for name, number in numbers.items():
-        fits = fits & (F.col(name).isNull() | number.isNotNull())
-    return texts.where(fits).withColumns(numbers)
+        fits = fits & (F.col(f"_texts.{name}").isNull() | number.isNotNull())
+    typed = F.struct(*(numbers.get(name, F.col(f"_texts.{name}")).alias(name) for name in INVOICE_CSV_COLUMNS))
+    return texts.withColumn("invoice_line", once(F.when(fits, typed))).drop("_values", "_texts")
+
+
+def parse_invoice_csv(records: DataFrame, record: str = "line") -> DataFrame:
+    """The typed invoice lines of ``read_invoice_csv`` without malformed and blank records."""
+    return read_invoice_csv(records, record).where("invoice_line IS NOT NULL").select("invoice_line.*")
 
 
 def invoice_csv_drop_malformed(spark: SparkSession, root: str) -> DataFrame:
@@ -586,3 +637,21 @@ SELECT InvoiceNo, StockCode, Description, Quantity, UnitPrice, CustomerId, Count
        CAST(NULL AS DATE) AS date, '' AS _side
 FROM invoice_lines WHERE false
 """
+
+CUSTOMER_PEAK_PURCHASE_DAY_SQL = f"""
+WITH t AS (SELECT CustomerId, CAST({_INVOICE_TS_SQL} AS DATE) AS date, Quantity FROM invoice_lines),
+m AS (SELECT CustomerId, max(Quantity) AS peak FROM t WHERE date IS NOT NULL GROUP BY CustomerId)
+SELECT DISTINCT t.CustomerId, t.date, m.peak AS maxPurchaseQuantity
+FROM t JOIN m ON t.CustomerId = m.CustomerId AND t.Quantity = m.peak WHERE t.date IS NOT NULL
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH h AS (SELECT DISTINCT InvoiceNo, StockCode FROM invoice_lines
+           WHERE NOT starts_with(InvoiceNo, 'C') AND StockCode IS NOT NULL),
+n AS (SELECT StockCode, count(*) AS n FROM h GROUP BY StockCode)
+SELECT a.StockCode AS code_a, b.StockCode AS code_b, count(*) AS invoices,
+       any_value(na.n) AS invoices_a, any_value(nb.n) AS invoices_b
+FROM h a JOIN h b ON a.InvoiceNo = b.InvoiceNo AND a.StockCode < b.StockCode
+JOIN n na ON na.StockCode = a.StockCode JOIN n nb ON nb.StockCode = b.StockCode
+GROUP BY a.StockCode, b.StockCode
+"""

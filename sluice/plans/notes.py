@@ -1,17 +1,22 @@
 """Underwriter notes: splitting legacy multi-entry notes and finding, masking or rewriting dates.
 
 Date mentions are matches of ``yyyy-MM-dd`` shapes (ASCII digits, month and day unchecked),
-found left to right without overlap. Every query is a projection of built-in regex functions over
-``quote_notes``; nothing leaves the JVM.
+found left to right without overlap. Queries are projections of built-in regex functions over
+``quote_notes``; only the timeline runs a Python function, which callers can replace by their own.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.patterns import (ISO_DATE, find_all_groups, find_first, keep_group,
                                        match_groups, redact_matches, reformat_dates)
+from sluice.functions.udfs import flat_map_rows
 from sluice.sources.tables import read_table
 
 # Legacy notes join entries with this two-character delimiter.
@@ -73,6 +78,34 @@ def reformat_note_dates(spark: SparkSession, root: str) -> DataFrame:
         "note_id", reformat_dates("note_text").alias("reformatted"))
 
 
+TIMELINE_EVENT = "event_date date, entry_no int, entry string"
+
+
+def dated_entries(note_text: str | None) -> Iterator[tuple[dt.date, int, str]]:
+    """Every distinct calendar date that an entry of the note mentions, with the entry's number and text."""
+    for number, entry in enumerate((note_text or "").split(ENTRY_DELIMITER), 1):
+        for mention in dict.fromkeys(re.findall(ISO_DATE, entry)):
+            try:
+                yield dt.date(*map(int, mention)), number, entry
+            except ValueError:
+                continue
+
+
+def timeline(notes: DataFrame, events: Callable[..., Iterator[tuple]] = dated_entries,
+             schema: str = TIMELINE_EVENT) -> DataFrame:
+    """``quote_id`` and ``note_id`` next to each row that ``events`` yields for the note's text.
+
+    ``events`` maps one text (None for NULL) to any number of tuples of ``schema``.
+    """
+    found = flat_map_rows(notes.select("quote_id", "note_id", "note_text"), events, ["note_text"], schema)
+    return found.drop("note_text")
+
+
+def note_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Per quote, every date mentioned in its notes with the entry that mentions it."""
+    return timeline(quote_notes(spark, root)).select("quote_id", "event_date", "note_id", "entry_no", "entry")
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 
 _ISO = "([0-9]{4})-([0-9]{2})-([0-9]{2})"
@@ -131,3 +164,10 @@ SELECT note_id,
            ELSE m[i] END END, '')), '') END AS reformatted
 FROM t
 """
+
+NOTE_TIMELINE_SQL = f"""
+WITH e AS ({SPLIT_NOTE_ENTRIES_SQL}),
+m AS (SELECT note_id, entry_no, entry, unnest(regexp_extract_all(entry, '{_ISO}')) AS mention FROM e)
+SELECT DISTINCT n.quote_id, TRY_CAST(mention AS DATE) AS event_date, note_id, entry_no, entry
+FROM m JOIN quote_notes n USING (note_id) WHERE TRY_CAST(mention AS DATE) IS NOT NULL
+"""

@@ -9,10 +9,14 @@ never produces work beyond its own result.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.scalars import parse_int
+from sluice.functions.udfs import map_rows
 from sluice.functions.xml_columns import (FRAGMENT_SPECS, content_pattern, explode_product,
                                          extract_tag_values)
 from sluice.session import fresh_path, fresh_table_name
@@ -58,6 +62,47 @@ def reject_profile_counts(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("combos"))
 
 
+# Evidence that a fragment may say was used: element name and output column.
+EVIDENCE = (("LISUsed", "lis_used"), ("MVRUsed", "mvr_used"), ("PriorInsUsed", "prior_ins_used"),
+            ("CreditUsed", "credit_used"))
+EVIDENCE_ROW = ("quote_id string, profiles array<string>, "
+                + ", ".join(f"{out} boolean" for _, out in EVIDENCE))
+
+
+def _contents(fragment: str, tag: str) -> str:
+    return "\n".join(re.findall(content_pattern(tag), fragment, re.ASCII))
+
+
+def evidence_of_fragment(row: dict) -> dict:
+    """A fragment's profile numbers and which evidence it says was used (an uppercase Y)."""
+    fragment = row["fragment"]
+    return {"quote_id": row["quote_id"],
+            "profiles": sorted(set(re.findall("[0-9]+", _contents(fragment, "ProfileNumber")))),
+            **{out: "Y" in _contents(fragment, tag) for tag, out in EVIDENCE}}
+
+
+def evidence_rows(reasons: DataFrame, read: Callable[[dict], dict] = evidence_of_fragment,
+                  schema: str = EVIDENCE_ROW) -> DataFrame:
+    """One row of ``schema`` for each reason fragment, as ``read`` makes it.
+
+    ``read`` takes a dict of ``quote_id`` and ``fragment``. Repeated input rows count once, equal
+    fragments of one row each time.
+    """
+    rows = reasons.where(F.col("quote_id").isNotNull() & F.col("reasons").isNotNull())
+    fragments = (rows.select("quote_id", "reasons").distinct()
+                 .select("quote_id", F.explode("reasons.reason").alias("fragment"))
+                 .where(F.col("fragment").isNotNull()))
+    return map_rows(fragments, read, schema)
+
+
+def evidence_use_by_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per profile number: its reason fragments, their quotes, and how many used each kind of evidence."""
+    rows = evidence_rows(quote_reasons(spark, root)).withColumn("profileNumber", F.explode("profiles"))
+    return rows.groupBy("profileNumber").agg(
+        F.count(F.lit(1)).alias("fragments"), F.count_distinct("quote_id").alias("quotes"),
+        *[F.count_if(out).alias(out) for _, out in EVIDENCE])
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 
 def _values_sql(tag: str, pattern: str) -> str:
@@ -95,3 +140,21 @@ SELECT RejectFromEx, count(DISTINCT quote_id) AS quotes, count(DISTINCT profileN
        count(*) AS combos
 FROM profiles GROUP BY RejectFromEx
 """
+
+_CONTENT_SQL = "array_to_string(regexp_extract_all(f, '{}', 1), chr(10))"
+EVIDENCE_USE_BY_PROFILE_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT quote_id, reasons.reason AS frags FROM quote_reasons
+  WHERE quote_id IS NOT NULL AND reasons IS NOT NULL
+), s AS (SELECT quote_id, unnest(frags) AS f FROM r),
+p AS (
+  SELECT quote_id, f,
+         unnest(list_distinct(regexp_extract_all({_CONTENT_SQL.format(content_pattern("ProfileNumber"))}, '[0-9]+')))
+           AS profileNumber
+  FROM s WHERE f IS NOT NULL
+)
+SELECT profileNumber, count(*) AS fragments, count(DISTINCT quote_id) AS quotes,
+  {", ".join(f"count(*) FILTER (WHERE contains({_CONTENT_SQL.format(content_pattern(tag))}, 'Y')) AS {out}"
+             for tag, out in EVIDENCE)}
+FROM p GROUP BY profileNumber
+"""

@@ -13,6 +13,7 @@ CASES = [
     ("visitor_first_last_page", hits.visitor_first_last_page, hits.VISITOR_FIRST_LAST_PAGE_SQL),
     ("visitor_running_max_time_spent", hits.visitor_running_max_time_spent,
      hits.VISITOR_RUNNING_MAX_TIME_SPENT_SQL),
+    ("visitor_sessions", hits.visitor_sessions, hits.VISITOR_SESSIONS_SQL),
     ("hits_rollup_day_connection", hits.hits_rollup_day_connection,
      hits.HITS_ROLLUP_DAY_CONNECTION_SQL),
     ("typed_hits", hits.typed_hits, hits.TYPED_HITS_SQL),

@@ -24,6 +24,8 @@ CASES = [
      inv.CUSTOMER_FIRST_LAST_PURCHASE_SQL),
     ("purchase_ranking", inv.purchase_ranking, inv.PURCHASE_RANKING_SQL),
     ("purchase_ranking_via_sql", inv.purchase_ranking_via_sql, inv.PURCHASE_RANKING_SQL),
+    ("customer_peak_purchase_day", inv.customer_peak_purchase_day, inv.CUSTOMER_PEAK_PURCHASE_DAY_SQL),
+    ("products_bought_together", inv.products_bought_together, inv.PRODUCTS_BOUGHT_TOGETHER_SQL),
     ("quantity_rollup_date_country", inv.quantity_rollup_date_country,
      inv.QUANTITY_ROLLUP_DATE_COUNTRY_SQL),
     ("quantity_cube_date_country", inv.quantity_cube_date_country,

@@ -19,6 +19,7 @@ NOTE_CASES = [
     ("note_years", notes.note_years, notes.NOTE_YEARS_SQL),
     ("redact_note_dates", notes.redact_note_dates, notes.REDACT_NOTE_DATES_SQL),
     ("note_years_only_text", notes.note_years_only_text, notes.NOTE_YEARS_ONLY_TEXT_SQL),
+    ("note_timeline", notes.note_timeline, notes.NOTE_TIMELINE_SQL),
     ("reformat_note_dates", notes.reformat_note_dates, notes.REFORMAT_NOTE_DATES_SQL),
 ]
 
