@@ -49,10 +49,13 @@ def best_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
     while (still_open := reach.where("up IS NOT NULL").count()) and still_open != open_before:
         levels.append(reach.where("up IS NOT NULL").select("tree", "node", "up"))
         above = reach.toDF("tree", "up", "next", "more", "extra")
-        reach = (reach.join(above, ["tree", "up"], "left")
+        # Messages whose root is found take no further part in the joins.
+        found = reach.where("up IS NULL")
+        reach = (reach.where("up IS NOT NULL").join(above, ["tree", "up"])
                  .select("tree", "node", F.col("next").alias("up"),
-                         (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                         (F.col("total") + F.coalesce("extra", F.lit(0.0))).alias("total")).checkpoint())
+                         (F.col("depth") + F.col("more")).alias("depth"),
+                         (F.col("total") + F.col("extra")).alias("total"))
+                 .unionByName(found).checkpoint())
         open_before = still_open
     parents = replies.select("tree", F.col("parent").alias("node")).where("node IS NOT NULL").distinct()
     ranked = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("mean"), "node"))
