@@ -18,8 +18,9 @@ from sluice.llm.text import lower_ascii
 
 # Words are runs of digits, ASCII letters and all other non-ASCII characters.
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+_GRANTED_UNDER = "(?:released|distributed|published|available|provided) under"
 # No rule can match a text without one of these.
-_SPEAKS_OF_LICENSES = r"(?i)licen[cs]|spdx"
+_SPEAKS_OF_LICENSES = "(?i)licen[cs]|spdx|" + _GRANTED_UNDER.replace(" ", r"[^0-9A-Za-z\x{80}-\x{10FFFF}]+")
 
 #: Phrases that are always reported, wherever they stand, and their labels.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -72,8 +73,7 @@ FAMILIES = [
 TEMPLATES = [
     ("spdx", "spdx license identifier NAME(?: [0-9]+)*(?: only| or later)?", 1.0),
     ("licensed", "(?:dual )?licensed (?:to you )?under (?:the )?(?:terms of the )?NAME(?: licen[cs]e)?", 0.9),
-    ("under", "(?:released|distributed|published|available|provided) under (?:the )?(?:terms of the )?"
-              "NAME(?: licen[cs]e)?", 0.8),
+    ("under", _GRANTED_UNDER + " (?:the )?(?:terms of the )?NAME(?: licen[cs]e)?", 0.8),
     ("version", "NAME licen[cs]e version [0-9]+(?: [0-9]+)*", 0.8),
     ("licen", "licen[cs]e NAME(?: [0-9]+)*", 0.6),
     ("licen", "NAME licen[cs]e", 0.5),

@@ -112,6 +112,15 @@ def test_license_scan_equals_word_search(spark, odd, empty):
     assert len(licenses.rules()) > 200
 
 
+def test_licenses_are_found_without_the_word_license(spark):
+    texts = {"Released under GPLv3.": ["gpl"], "DISTRIBUTED\n * under the terms of the GNU GPL": ["gpl"],
+             "available under: MIT": ["mit"], "SPDX: none": [], "hidden under the MIT dome": []}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
+    assert [found[i].labels for i in range(len(texts))] == list(texts.values())
+    assert [found[i].score for i in range(len(texts))] == [0.8, 0.8, 0.8, 0, 0]
+
+
 def _best_segment(scores):
     return max((sum(scores[i:j]) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)), default=0)
 
