@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import re
-import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -18,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.session import work_root
+
 _WORDS = re.compile(r"[^\W\d_]+")
 # Words that were never seen are judged by their first letters.
 STEM_LETTERS = 4
@@ -85,35 +86,34 @@ def _words(text: str) -> list[str]:
     return _WORDS.findall(text.lower())
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word, stem and label, a 64-bit sketch of the different words that stand before it."""
+def _words_in_place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word with its label and the two words before it, once for each batch."""
     for batch in batches:
-        seen: dict[tuple[str, int], int] = {}
+        seen: set[tuple[str, int, str]] = set()
         for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            bit = 1
-            for word in _words(text):
-                for feature in ((word, label), (word[:STEM_LETTERS] + "*", label)):
-                    seen[feature] = seen.get(feature, 0) | bit
-                bit = 1 << (zlib.crc32(word.encode()) & 63)
+            words = _words(text)
+            seen.update(zip(words, [label] * len(words), map(" ".join, zip(["", "", *words], ["", *words]))))
         yield pa.RecordBatch.from_pydict({
-            "word": pa.array([w for w, _ in seen], pa.string()),
-            "label": pa.array([label for _, label in seen], pa.int32()),
-            "sketch": pa.array([s - (1 << 64) if s >> 63 else s for s in seen.values()], pa.int64())})
+            "word": pa.array([word for word, _, _ in seen], pa.string()),
+            "label": pa.array([label for _, label, _ in seen], pa.int32()),
+            "before": pa.array([before for _, _, before in seen], pa.string())})
 
 
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """A model from ``text`` and ``label`` (1 for toxic). Half of the texts calibrate the other half.
 
-    Words count by the number of different words before them, so that copies of one document weigh
-    no more than the document itself. Without rows, or with one label only, every text gets the prior.
+    Words count by the number of different word pairs before them, so that copies of one document
+    weigh no more than the document itself. Without rows, or with one label only, every text gets the prior.
     """
+    work_root(labelled.sparkSession)
     half = F.pmod(F.xxhash64("text"), F.lit(2))
-    sketched = (labelled.where(half == 0).mapInArrow(_count_words, "word string, label int, sketch long")
-                .groupBy("word", "label").agg(F.bit_count(F.bit_or("sketch")).alias("bits")))
-    count = -64 * F.log(1 - F.least("bits", F.lit(63)) / 64)
-    counts = sketched.groupBy("word").agg(
-        F.sum(F.when(F.col("label") == 1, count).otherwise(0.0)).alias("toxic"),
-        F.sum(F.when(F.col("label") == 0, count).otherwise(0.0)).alias("clean"))
+    stem = F.concat(F.substring("word", 1, STEM_LETTERS), F.lit("*"))
+    placed = (labelled.where(half == 0).mapInArrow(_words_in_place, "word string, label int, before string")
+              .select(F.explode(F.array("word", stem)).alias("word"), "label", F.xxhash64("before").alias("before"))
+              .groupBy("word", "label").agg(F.count_distinct("before").alias("places")))
+    counts = placed.groupBy("word").agg(
+        F.sum(F.when(F.col("label") == 1, F.col("places")).otherwise(0)).alias("toxic"),
+        F.sum(F.when(F.col("label") == 0, F.col("places")).otherwise(0)).alias("clean")).checkpoint()
     all_toxic, all_clean = (x or 0.0 for x in counts.agg(F.sum("toxic"), F.sum("clean")).first())
     prior = PRIOR_SHARE * (F.col("toxic") + F.col("clean")) + PRIOR_COUNT
     # Both sides by the same amount of text, or the smaller one would look richer in rare words.

@@ -138,6 +138,20 @@ def test_passages_are_maximal_segments():
         assert all(a[1] <= b[0] for a, b in zip(found, found[1:]))
 
 
+def test_frequent_words_are_not_toxic_when_few_texts_are(spark):
+    draw = random.Random(3)
+    prose = lambda word: " ".join(f"the {word if draw.random() < 0.2 else ''} {_invented(draw)}" for _ in range(60))
+    texts = [(prose("grobian" if i % 50 == 0 else ""), int(i % 50 == 0)) for i in range(3000)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(texts, "text string, label int"))
+    assert "grobian" in model.odds and "the" not in model.odds
+    fresh = spark.createDataFrame([(prose("grobian" if i < 20 else ""), i) for i in range(200)], "text string, doc_id long")
+    assert {r.doc_id for r in toxicity.score_toxicity(fresh, model).where("score >= 0.7").collect()} == set(range(20))
+
+
+def _invented(draw):
+    return "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(7))
+
+
 def _held_out(scores, labels, label, folds, held):
     rows = scores.join(labels, "doc_id").where(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == held)
     return [(r["score"], r[label]) for r in rows.select("score", label).collect()]
