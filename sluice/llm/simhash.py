@@ -17,6 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sluice.llm.components import connected_components
 from sluice.session import work_root
@@ -88,18 +89,8 @@ def _distance(a: str, b: str):
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
-                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` of each document.
-
-    Documents are linked when their fingerprints differ in at most ``max_bits`` bits (0 to 62);
-    ``component_id`` is the smallest id that can be reached over such links, the document's own
-    included. No link is missed. Documents without words have fingerprint 0 and are linked like any
-    other. Repeated rows give repeated rows; a NULL id is returned, and names a component only if no
-    row of it has an id. An empty table gives an empty result.
-    """
-    work_root(docs.sparkSession)
-    prints = fingerprints(docs, shingle_words, doc_id, text).checkpoint()
+def _linked(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Each ``fingerprint`` once, its ``first_id`` and its ``part``, the smallest fingerprint of its component."""
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
 
     # Groups of near copies are joined up by comparing neighbours in sorted index buckets, ...
@@ -120,23 +111,57 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
                     & (_distance("fingerprint", "other_fingerprint") <= max_bits))
              .select("part", "other_part"))
     merged = connected_components(links)
-    whole = (known.join(merged, known.part == merged.node, "left")
-             .select("fingerprint", "first_id", F.coalesce("component", "part").alias("part")))
+    return (known.join(merged, known.part == merged.node, "left")
+            .select("fingerprint", "first_id", F.coalesce("component", "part").alias("part")))
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
+                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id``, ``fingerprint`` and ``component_id`` of each document.
+
+    Documents are linked when their fingerprints differ in at most ``max_bits`` bits (0 to 62);
+    ``component_id`` is the smallest id that can be reached over such links, the document's own
+    included. No link is missed. Documents without words have fingerprint 0 and are linked like any
+    other. Repeated rows give repeated rows; a NULL id is returned, and names a component only if no
+    row of it has an id. An empty table gives an empty result.
+    """
+    work_root(docs.sparkSession)
+    prints = fingerprints(docs, shingle_words, doc_id, text).checkpoint()
+    whole = _linked(prints, max_bits)
     named = whole.groupBy("part").agg(F.min("first_id").alias("component_id"))
     of_print = whole.join(named, "part").select("fingerprint", "component_id")
     return prints.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def _with_fingerprint(docs: DataFrame, shingle_words: int, text: str) -> DataFrame:
+    """``docs`` with the column ``_fingerprint`` added."""
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index(text)).cast(pa.binary())
+            found = [fingerprint(value.as_py() or b"", shingle_words) for value in texts]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.int64())],
+                                             names=[*batch.schema.names, "_fingerprint"])
+
+    return docs.mapInArrow(scan, StructType([*docs.schema.fields, StructField("_fingerprint", LongType())]))
+
+
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
                             doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The document with the smallest id of each component of ``near_duplicates``, with all its columns.
+    """One document of each component of ``near_duplicates``, with all its columns.
 
-    Rows without an id are judged like others: one stays if nothing else of its component has an id. Of
-    rows that repeat the id that stays, one is kept.
+    That with the smallest id stays, one without an id only if its whole component has none. Ids need
+    not be unique: different texts that share an id, or have none, are judged each by its own text.
     """
-    stay = (near_duplicates(docs, shingle_words, max_bits, doc_id, text)
-            .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("_stays")).distinct())
-    # The merge join leaves rows sorted by id, so repeated rows go without another shuffle.
-    return (docs.join(stay.hint("merge"), docs[doc_id].eqNullSafe(stay["_stays"]), "left_semi")
-            .dropDuplicates([doc_id]))
+    work_root(docs.sparkSession)
+    whole = _linked(fingerprints(docs, shingle_words, doc_id, text), max_bits)
+    first = F.min(F.struct(F.col("first_id").isNull().alias("nameless"), "first_id", "fingerprint"))
+    # NULL fields of structs equal each other, so rows without an id find their match.
+    key = lambda row_id, print_: F.struct(row_id.alias("id"), print_.alias("fingerprint"))
+    stay = (whole.groupBy("part").agg(first.alias("first"))
+            .select(key(F.col("first.first_id"), F.col("first.fingerprint")).alias("_stays")))
+    keyed = _with_fingerprint(docs, shingle_words, text).withColumn(
+        "_key", key(F.col(doc_id).cast("long"), F.col("_fingerprint")))
+    # The merge join leaves rows sorted by key, so repeated rows go without another shuffle.
+    return (keyed.join(stay.hint("merge"), keyed["_key"] == stay["_stays"], "left_semi")
+            .dropDuplicates(["_key"]).select(*docs.columns))

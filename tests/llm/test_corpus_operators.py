@@ -86,6 +86,17 @@ def test_near_duplicates_equal_brute_force(spark, empty):
     assert sorted(r.doc_id for r in stay.collect()) == sorted(set(least))
 
 
+def test_near_copies_with_shared_or_missing_ids(spark):
+    draw = random.Random(7)
+    bodies = [" ".join(f"w{draw.randrange(900)}" for _ in range(400)) for _ in range(6)]
+    rows = [(None, bodies[0]), (None, bodies[1]), (None, bodies[1].upper()), (5, bodies[2]), (5, bodies[3]),
+            (5, bodies[3]), (None, bodies[3]), (4, bodies[4]), (5, bodies[4]), (None, None), (5, bodies[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = Counter((r.doc_id, (r.text or "").lower()) for r in simhash.without_near_duplicates(docs).collect())
+    assert left == Counter([(None, bodies[0]), (None, bodies[1]), (5, bodies[2]), (5, bodies[3]), (4, bodies[4]),
+                            (None, ""), (5, bodies[5])])
+
+
 def test_components_of_chains_stars_and_odd_links(spark):
     chain = [(i, i + 1) for i in range(60)]
     star = [(100, i) for i in range(101, 140)]
