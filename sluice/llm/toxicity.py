@@ -32,7 +32,7 @@ SIGNIFICANT = 0.05
 
 @dataclass
 class ToxicityModel:
-    odds: dict[str, float]  # words, and stems with a trailing *
+    odds: dict[str, float]  # words, and stems with a trailing *; 0 for harmless words with a toxic stem
     prior: float            # share of toxic documents
     decay: float            # of the chance tail: expected passages fall by e per 1/decay of score
     density: float          # passages at LEAST_ODDS or more per word of clean text
@@ -119,9 +119,15 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     # Both sides by the same amount of text, or the smaller one would look richer in rare words.
     score = F.log((F.col("toxic") / max(all_toxic / max(all_clean, 1.0), 1.0) + prior)
                   / (F.col("clean") * min(all_toxic / max(all_clean, 1.0), 1.0) + prior))
-    top = (counts.select("word", score.alias("score"))
-           .where(F.col("score") >= LEAST_ODDS).orderBy(F.desc("score"), "word").limit(MOST_WORDS))
-    model = ToxicityModel({row.word: row.score for row in top.collect()}, 0.0, 1.0, 1.0)
+    scored = counts.select("word", stem.alias("stem"), score.alias("score"))
+    telling = scored.where(F.col("score") >= LEAST_ODDS)
+    top = telling.orderBy(F.desc("score"), "word").limit(MOST_WORDS)
+    # Words that were counted and found harmless must not be judged by a toxic stem.
+    stems = telling.where(F.endswith("word", F.lit("*"))).select(F.col("word").alias("stem"))
+    harmless = (scored.where((F.col("score") < LEAST_ODDS) & ~F.endswith("word", F.lit("*")))
+                .join(F.broadcast(stems), "stem", "left_semi"))
+    odds = {row.word: 0.0 for row in harmless.collect()} | {row.word: row.score for row in top.collect()}
+    model = ToxicityModel(odds, 0.0, 1.0, 1.0)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

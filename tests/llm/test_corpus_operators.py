@@ -159,6 +159,15 @@ def test_frequent_words_are_not_toxic_when_few_texts_are(spark):
     assert {r.doc_id for r in toxicity.score_toxicity(fresh, model).where("score >= 0.7").collect()} == set(range(20))
 
 
+def test_counted_words_are_not_judged_by_their_stem(spark):
+    draw = random.Random(4)
+    prose = lambda word: " ".join(f"{_invented(draw)} {word}" for _ in range(30))
+    texts = [(prose("grobian"), 1) for _ in range(40)] + [(prose(""), 0) for _ in range(40)] + [
+        (f"{prose('')} grobe", 0) for _ in range(8)]
+    odds = toxicity.fit_toxicity(spark.createDataFrame(texts, "text string, label int")).odds
+    assert toxicity.find_passages(["grobians"], odds) and not toxicity.find_passages(["grobe"], odds)
+
+
 def _invented(draw):
     return "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(7))
 
