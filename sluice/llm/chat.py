@@ -107,10 +107,11 @@ def in_turn_order(conversations: DataFrame) -> DataFrame:
     """Linear conversations (``conv_id``, ``turn``, ``role``, ``text``) as replies and messages in one table.
 
     Every row answers the one before it. A NULL turn comes last; rows of one turn, repeated ones
-    included, follow each other by role and text.
+    included, follow each other by role and text. ``tree`` is a struct that holds ``conv_id``: unlike a
+    plain NULL it can be joined on, so rows without a ``conv_id`` form one conversation of their own.
     """
     order = Window.partitionBy("conv_id").orderBy(
         F.col("turn").asc_nulls_last(), F.col("role").asc_nulls_first(), F.col("text").asc_nulls_first())
     return (conversations.withColumn("node", F.row_number().over(order))
-            .select(F.col("conv_id").alias("tree"), "node", (F.col("node") - 1).alias("parent"),
+            .select(F.struct("conv_id").alias("tree"), "node", (F.col("node") - 1).alias("parent"),
                     F.lit(0.0).alias("score"), "role", "text"))

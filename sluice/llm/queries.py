@@ -89,7 +89,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
                         lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     loss = chat.trained_text(F.col("segments"))
     return formatted.select(
-        F.col("tree").alias("conv_id"), F.size(turns).cast("long").alias("n_turns"),
+        F.col("tree.conv_id").alias("conv_id"), F.size(turns).cast("long").alias("n_turns"),
         _digest(F.array_join(turns, "")).alias("turns_sha256"), F.length(loss).cast("long").alias("loss_chars"),
         _digest(loss).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
 

@@ -310,3 +310,13 @@ def test_conversation_rows_follow_turns(spark):
     row = conversation_digests(table).first()
     text = "user\na\nuser\na\nassistant\nb\nuser\nc\n"
     assert (row.n_turns, row.turns_sha256) == (4, hashlib.sha256(text.encode()).hexdigest())
+
+
+def test_rows_without_conversation_id_form_one_conversation(spark):
+    rows = [(None, 1, "assistant", "b"), (None, 0, "user", "a"), (3, 0, "user", "c")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    from sluice.llm.queries import conversation_digests
+
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert {(r.conv_id, r.n_turns, r.turns_sha256) for r in conversation_digests(table).collect()} == {
+        (None, 2, digest("user\na\nassistant\nb\n")), (3, 1, digest("user\nc\n"))}
