@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import (byte_bpe, chat, exact_dedup, licenses, line_dedup, mixing, neighbours, quality,
-                        simhash, toxicity)
+from sluice.llm import (byte_bpe, chat, exact_dedup, licenses, line_dedup, mixing, neighbours, prefix_trie,
+                        quality, repair, simhash, toxicity, warc)
 from sluice.llm.labelled import labelled_sample
+from sluice.session import fresh_path
 from sluice.sources.tables import read_table
 
 
@@ -113,3 +114,30 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.fit_quality(docs, labelled_sample(docs, labels.where(_fold(4) != 2), "quality"))
     return quality.score_quality(docs, model).select(
         "doc_id", (_fold(4) == 2).alias("held_out"), "score", _predicted(F.col("score")).alias("predicted"))
+
+
+def shared_beginnings(conversations: DataFrame) -> DataFrame:
+    """Every beginning that conversations (``conv_id``, ``turns``) have, and what sharing it saves."""
+    trie = prefix_trie.prefix_trie(conversations)
+    parents = trie.nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    return (trie.nodes.join(prefix_trie.end_digests(trie.ends), "node", "left").join(parents, "parent", "left")
+            .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+                    F.coalesce("ends_sha256", _digest(F.lit(""))).alias("ends_sha256")))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as it is read back from compressed web archives."""
+    path = fresh_path(spark, "archives")
+    warc.write_archives(read_table(spark, tables_dir, "pages"), path)
+    # Length and digest come from the payload where a record holds it.
+    return warc.read_archives(spark, path).select(
+        "page_id", F.coalesce(F.length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"), "record_type", "refers_to")
+
+
+def conversation_repairs(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults and the cheapest repair of each conversation in ``ids``, with a digest of the repaired turns."""
+    lines = F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    return repair.repair_conversations(rows, ids).select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+        _digest(F.array_join(lines, "\n")).alias("repaired_sha256"))
