@@ -25,11 +25,15 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.session import work_root
+
 # Dictionary frame of compressed web archives, and an empty frame that readers skip.
 _DICTIONARY_MAGIC = 0x184D2A5D
 _SEPARATOR = "P*M\x18\0\0\0\0"
 # Contents of at least this many bytes are stored once.
 LEAST_REPEATED = 1000
+# Payload of an archive before compression. Archives are read as a whole, so this bounds a reader's memory.
+ARCHIVE_BYTES = 128 << 20
 # A dictionary is built from about so many bytes of an archive's first records, and takes at most this many.
 SAMPLE_BYTES, DICTIONARY_BYTES = 4 << 20, 32 << 10
 _LEVEL = 3
@@ -98,24 +102,31 @@ def _frames(date: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Recor
     return run
 
 
-def write_archives(pages: DataFrame, path: str, least_repeated: int = LEAST_REPEATED) -> None:
+def write_archives(pages: DataFrame, path: str, least_repeated: int = LEAST_REPEATED,
+                   archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as archives into the new folder ``path``.
 
     The payload is ``html`` in UTF-8, empty for NULL. Of pages with the same payload of at least
     ``least_repeated`` bytes, that with the largest ``page_id`` holds it and the others refer to it.
-    Repeated rows with that id each hold it, as do pages without an id if none has one. Spark's
-    advisory partition size decides how large archives get. An empty table gives no archives.
+    Repeated rows with that id and pages without an id hold their own. An archive takes about
+    ``archive_bytes`` of payload or less. An empty table gives no archives.
     """
+    work_root(pages.sparkSession)
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("content", F.unhex(F.sha2("payload", 256)))
-    repeated = (rows.where(F.length("payload") >= least_repeated).groupBy("content")
-                .agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    refers = F.when(~F.col("page_id").eqNullSafe(F.col("holder")), F.col("holder"))
-    records = rows.join(repeated, "content", "left").withColumn("refers_to", refers).select(
+    rows = pages.select("page_id", "url", payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("content"))
+    # Who holds what is decided without the payloads, which then move only once, spread by page.
+    sizes = rows.select("page_id", "content", F.length("payload").alias("size")).checkpoint()
+    archives = 1 + (sizes.agg(F.sum("size")).first()[0] or 0) // archive_bytes
+    holders = (sizes.where(F.col("size") >= least_repeated).groupBy("content")
+               .agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("first"))
+               .where("first < refers_to").drop("first"))
+    revisits = (sizes.join(holders, "content").where("page_id < refers_to")
+                .select("page_id", "content", "refers_to").distinct())
+    records = rows.repartition(archives, "page_id", "content").join(revisits, ["page_id", "content"], "left").select(
         "page_id", "url", F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload"),
         F.length("payload").cast("long").alias("payload_bytes"), F.unhex(F.sha1("payload")).alias("sha1"), "refers_to")
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    (records.hint("rebalance").mapInArrow(_frames(date), "frame binary")
+    (records.mapInArrow(_frames(date), "frame binary")
      .select(F.col("frame").cast("string")).write.text(path, lineSep=_SEPARATOR))
 
 

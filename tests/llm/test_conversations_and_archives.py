@@ -143,9 +143,10 @@ def _pages(spark):
     return spark.createDataFrame(rows, "page_id long, url string, html string, payload string")
 
 
-def test_archives_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("archive_bytes", [warc.ARCHIVE_BYTES, 100_000])
+def test_archives_round_trip(spark, tmp_path, archive_bytes):
     pages = _pages(spark)
-    warc.write_archives(pages, f"{tmp_path}/archives")
+    warc.write_archives(pages, f"{tmp_path}/archives", archive_bytes=archive_bytes)
     read = warc.read_archives(spark, f"{tmp_path}/archives").collect()
     html = defaultdict(list)
     for row in pages.collect():
@@ -156,7 +157,7 @@ def test_archives_round_trip(spark, tmp_path):
         assert content in html[row.page_id]
         assert (row.payload_bytes, row.payload_digest) == (len(content), hashlib.sha1(content).hexdigest())
     revisits = sorted((str(row.page_id), row.refers_to) for row in read if row.record_type == "revisit")
-    assert revisits == [("900", 905), ("903", 905), ("None", 905)]
+    assert revisits == [("900", 905), ("903", 905)]
     urls = {row.page_id: row.url for row in read}
     assert urls[910] is None and urls[911] == "http://a%20b.example/%0D%0AWARC-Type:%20x" and urls[912] == ""
 
