@@ -119,8 +119,10 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_beginnings(conversations: DataFrame) -> DataFrame:
     """Every beginning that conversations (``conv_id``, ``turns``) have, and what sharing it saves."""
     trie = prefix_trie.prefix_trie(conversations)
-    parents = trie.nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    return (trie.nodes.join(prefix_trie.end_digests(trie.ends), "node", "left").join(parents, "parent", "left")
+    # Wrapped keys make Spark shuffle both sides, and only then can it split the children of one very common node.
+    parents = trie.nodes.select(F.struct("node").alias("above"), F.col("conv_id").alias("parent_conv_id"))
+    nodes = trie.nodes.join(prefix_trie.end_digests(trie.ends), "node", "left")
+    return (nodes.join(parents, F.struct(F.col("parent").alias("node")) == F.col("above"), "left")
             .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
                     F.coalesce("ends_sha256", _digest(F.lit(""))).alias("ends_sha256")))
 
