@@ -11,32 +11,20 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-
-
-def _existing_ledger(spark: SparkSession, path: str) -> DataFrame:
-    from sluice.plans.ingest import LEDGER_SCHEMA
-
-    try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(path)
-    except AnalysisException as error:
-        # Only a missing ledger is a new one; taking an unreadable one for empty would load all again.
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], LEDGER_SCHEMA)
+from pyspark.sql import SparkSession
 
 
 def run_ingest(spark: SparkSession, args: argparse.Namespace) -> int:
-    from sluice.plans.ingest import ingest_run
+    from sluice.plans.ingest import LEDGER_SCHEMA, ingest_run
     from sluice.sources import landing
+    from sluice.sources.files import scan_if_exists
 
     result = ingest_run(
         spark,
         landing.landing_listing(spark, args.data, args.headers),
         landing.header_texts(spark, args.headers),
         landing.data_lines(spark, args.data),
-        _existing_ledger(spark, args.ledger),
+        scan_if_exists(spark, args.ledger, LEDGER_SCHEMA),
         args.out, args.ledger, retry_skipped=args.retry_skipped)
     if result.outcomes is None:
         print("no new data files; nothing written")

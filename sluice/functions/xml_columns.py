@@ -75,18 +75,10 @@ def prepare_decision(c: ColumnOrName) -> Column:
     return unquote_xml(strip_elements(c, BULKY_ELEMENTS))
 
 
-def _make_decision_parser(fields: Sequence[tuple[str, str]]):
+def make_decision_reader(fields: Sequence[tuple[str, str]] = REASON_FIELDS):
+    """A function that reads a parsed root element into ``DECISION_TYPE``."""
     # Self-contained so executors need nothing but the standard library to run it.
-    def parse(doc):
-        import xml.etree.ElementTree as ET
-
-        if doc is None:
-            return None
-        try:
-            root = ET.fromstring(doc)
-        except ET.ParseError:
-            return {"ok": False, "quoteId": None, "company": None, "line": None, "reasons": None}
-
+    def read(root):
         def text_of(parent, tag):
             return "".join("".join(child.itertext()) for child in parent if child.tag == tag)
 
@@ -103,10 +95,26 @@ def _make_decision_parser(fields: Sequence[tuple[str, str]]):
                 "company": text_of(root, "company"), "line": text_of(root, "line"),
                 "reasons": groups}
 
+    return read
+
+
+def _make_decision_parser():
+    read = make_decision_reader()
+
+    def parse(doc):
+        import xml.etree.ElementTree as ET
+
+        if doc is None:
+            return None
+        try:
+            return read(ET.fromstring(doc))
+        except ET.ParseError:
+            return {"ok": False, "quoteId": None, "company": None, "line": None, "reasons": None}
+
     return parse
 
 
-_parse_decision_udf = F.udf(_make_decision_parser(REASON_FIELDS), DECISION_TYPE,
+_parse_decision_udf = F.udf(_make_decision_parser(), DECISION_TYPE,
                             useArrow=True).asNondeterministic()
 
 

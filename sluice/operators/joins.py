@@ -1,58 +1,9 @@
-"""Joins whose strategy depends on a checked size.
-
-A side is broadcast only after its size has been measured against an explicit byte budget; beyond
-the budget the join is left to Spark's shuffle joins, where adaptive execution can still split
-skewed keys. Counting a small derived table (stopping as soon as the budget is exceeded) costs one
-short job and keeps a large table from ever being shipped to every executor.
-"""
+"""Joins that pick out rows another table lacks."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Bytes a broadcast side may take, estimated from its row count and schema. Every executor holds
-# a copy, so the budget stays well below executor memory.
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
-# Estimated bytes per value of variable-width types; fixed-width types use their own size.
-_VARIABLE_WIDTH = {"string": 48, "binary": 48, "array": 128, "map": 128, "struct": 64}
-_FIXED_WIDTH = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "float": 4, "date": 4,
-                "long": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8, "decimal": 16}
-
-
-def estimated_row_bytes(schema: T.StructType) -> int:
-    """Rough in-memory width of one row: 8 bytes of row overhead per field plus the value."""
-    total = 0
-    for field in schema.fields:
-        name = field.dataType.typeName()
-        total += 8 + _FIXED_WIDTH.get(name, _VARIABLE_WIDTH.get(name, 64))
-    return max(total, 16)
-
-
-def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast when its estimated size fits ``max_bytes``, else return it as is.
-
-    The size is the measured row count times the schema's estimated row width; beyond the budget
-    the join stays a shuffle join, where adaptive execution can still split skewed keys.
-    """
-    max_rows = max_bytes // estimated_row_bytes(df.schema)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    max_bytes: int = DEFAULT_BROADCAST_BYTES,
-) -> DataFrame:
-    """Join a large table with a side whose size is checked before it is broadcast."""
-    return big.join(broadcast_if_small(small, max_bytes), on, how)
 
 
 def pending_files(files: DataFrame, ledger: DataFrame, retry_skipped: bool = False) -> DataFrame:

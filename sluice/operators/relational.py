@@ -134,8 +134,25 @@ def union_rows(*dfs: DataFrame) -> DataFrame:
     return out
 
 
-def table_diff(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """Rows whose multiplicities differ, tagged ``missing`` (only expected) or ``extra``."""
-    missing = expected.exceptAll(actual).withColumn("_side", F.lit("missing"))
-    extra = actual.exceptAll(expected).withColumn("_side", F.lit("extra"))
-    return missing.unionByName(extra)
+def table_diff(expected: DataFrame, actual: DataFrame, buckets: int = 4096) -> DataFrame:
+    """Rows whose multiplicities differ, tagged ``missing`` (only expected) or ``extra``.
+
+    Rows are dealt into ``buckets`` by hash, and each bucket is reduced to order-free checksums that
+    cancel out between equal sides. Only rows of buckets whose checksums differ are compared whole, so
+    equal tables are read once and never shuffled. Columns are matched by position. The checksums are
+    computed when this is called.
+    """
+    columns = expected.columns
+    both = (expected.withColumn("_count", F.lit(1)).union(actual.withColumn("_count", F.lit(-1)))
+            .withColumn("_hash", F.xxhash64(*columns)).withColumn("_bucket", F.pmod("_hash", F.lit(buckets))))
+    # Two other hashes in parts of 32 bits, whose sums cannot overflow.
+    other = F.xxhash64(F.lit("other"), *columns)
+    parts = [F.lit(1), F.shiftrightunsigned("_hash", 32), F.shiftrightunsigned(other, 32),
+             other.bitwiseAND(F.lit((1 << 32) - 1))]
+    sums = both.groupBy("_bucket").agg(*(F.sum(part * F.col("_count")).alias(f"_{i}") for i, part in enumerate(parts)))
+    differing = [row[0] for row in sums.where(" OR ".join(f"_{i} <> 0" for i in range(len(parts)))).collect()]
+    counts = (both.where(F.col("_bucket").isin(differing)).groupBy(*columns).agg(F.sum("_count").alias("_count"))
+              .where("_count <> 0"))
+    times = F.explode(F.array_repeat(F.when(F.col("_count") > 0, "missing").otherwise("extra"),
+                                     F.abs("_count").cast("int")))
+    return counts.select(*columns, times.alias("_side"))

@@ -42,13 +42,16 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix
     return left.join(renamed, cond, "left").drop(*[prefix + c for c in keys])
 
 
-def _range_number(key: Column, cuts: Sequence[int], first: int = 0) -> Column:
-    """Number of ``cuts`` (sorted) that are not above ``key``, by binary search."""
-    if not cuts:
-        return F.lit(first)
-    half = len(cuts) // 2
-    return F.when(key < F.lit(cuts[half]), _range_number(key, cuts[:half], first)).otherwise(
-        _range_number(key, cuts[half + 1:], first + half + 1))
+def _range_number(key: Column, cuts: Sequence[int]) -> Column:
+    """Number of ``cuts`` (sorted) that are not above ``key``, by binary search.
+
+    The cuts are one literal array and the search is one expression, so plans stay as small for many
+    thousand ranges as for two.
+    """
+    sorted_cuts = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>")
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(len(cuts).bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda found, step: F.when(
+        F.get(sorted_cuts, found + step - 1) <= key, found + step).otherwise(found))
 
 
 def order_buckets(df: DataFrame, order_key: Column, bucket_rows: int = DEFAULT_BUCKET_ROWS,
@@ -62,9 +65,8 @@ def order_buckets(df: DataFrame, order_key: Column, bucket_rows: int = DEFAULT_B
     wanted = -(-keys.count() // bucket_rows)
     shares = [i / wanted for i in range(1, wanted)]
     cuts = keys.agg(F.percentile_approx("_okey", shares, 20 * wanted)).first()[0] if shares else []
-    key = order_key.cast("long")
-    return df.withColumn(bucket_col, F.when(key.isNull(), F.lit(0)).otherwise(
-        _range_number(key, sorted(set(cuts or [])))))
+    cuts = sorted(set(cuts or []))
+    return df.withColumn(bucket_col, _range_number(order_key.cast("long"), cuts) if cuts else F.lit(0))
 
 
 def running_max(

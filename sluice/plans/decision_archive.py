@@ -11,10 +11,14 @@ import xml.etree.ElementTree as ET
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sluice.functions.xml_columns import parse_decision, prepare_decision
-from sluice.plans.decisions import leading_date, quote_responses
+from sluice.functions.xml_columns import (DECISION_TYPE, make_decision_reader, parse_decision,
+                                          prepare_decision)
+from sluice.operators.relational import table_diff
+from sluice.plans.decisions import DECISION_COLUMNS, leading_date, quote_responses
 from sluice.session import fresh_path, work_root
+from sluice.sources.files import scan_xml
 
 DECISION_ROOT = "LinePlacementDecision"
 DOCUMENTS_PER_FILE = 5000
@@ -23,6 +27,15 @@ DOCUMENTS_PER_FILE = 5000
 _PROLOG = r"(?s)\A(?:\s+|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
 
 
+def archivable(responses: DataFrame) -> DataFrame:
+    """``msg_id``, ``day``, ``document`` and ``decision`` of each accepted decision message, once each."""
+    document = prepare_decision("response_xml")
+    return (responses.where(F.col("response_xml").isNotNull())
+            .select("msg_id", leading_date("msg_start_ts").alias("day"), document.alias("document"))
+            .where(F.col("document").rlike(_PROLOG + rf"<{DECISION_ROOT}[\s/>]"))
+            .withColumn("decision", parse_decision("document")).where("decision.ok").dropDuplicates(["msg_id"]))
+
+
 def archive_decisions(responses: DataFrame, out_path: str, documents_per_file: int = DOCUMENTS_PER_FILE) -> None:
     """Write every accepted decision document below ``out_path``, replacing an earlier archive.
 
@@ -30,13 +43,8 @@ def archive_decisions(responses: DataFrame, out_path: str, documents_per_file: i
     start date share one folder.
     """
     work_root(responses.sparkSession)
-    document = prepare_decision("response_xml")
-    accepted = (responses.where(F.col("response_xml").isNotNull())
-                .select("msg_id", leading_date("msg_start_ts").alias("day"), document.alias("document"))
-                .where(F.col("document").rlike(_PROLOG + rf"<{DECISION_ROOT}[\s/>]"))
-                .withColumn("ok", parse_decision("document")["ok"]).where("ok")
-                .select("msg_id", "day", F.regexp_replace("document", _PROLOG, "").alias("document"))
-                .dropDuplicates(["msg_id"]).checkpoint())
+    accepted = archivable(responses).select(
+        "msg_id", "day", F.regexp_replace("document", _PROLOG, "").alias("document")).checkpoint()
     days = accepted.groupBy(F.col("day").alias("_day")).agg(
         F.ceil(F.count(F.lit(1)) / documents_per_file).alias("files"))
     dealt = accepted.join(days, F.col("day").eqNullSafe(F.col("_day"))).withColumn(
@@ -77,3 +85,61 @@ def archive_decisions_xml(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_path(spark, "decision-archive")
     archive_decisions(quote_responses(spark, root), out)
     return archive_report(spark, out)
+
+
+def _decisions_of_file(content: bytes) -> list[dict]:
+    read, decisions, depth = make_decision_reader(), [], 0
+    for event, element in ET.iterparse(io.BytesIO(content), ("start", "end")):
+        depth += 1 if event == "start" else -1
+        if event == "end" and depth == 1:
+            if element.tag == DECISION_ROOT:
+                decisions.append(read(element))
+            element.clear()
+    return decisions
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """``day``, ``quoteId``, ``company``, ``line`` and ``reasons`` of each decision in the archive's files.
+
+    Reasons may stand at any depth below their group and keep their order, which Spark's own XML reader
+    cannot express, so files are parsed element by element.
+    """
+    decisions = F.udf(_decisions_of_file, T.ArrayType(DECISION_TYPE), useArrow=True)
+    return (spark.read.format("binaryFile").load(path)
+            .select(F.col("day").cast("date").alias("day"), F.explode(decisions("content")).alias("decision"))
+            .select("day", *(f"decision.{c}" for c in DECISION_COLUMNS)))
+
+
+def restore_decisions(responses: DataFrame, archive_path: str, out_path: str) -> DataFrame:
+    """Rebuild the decisions table from the archive at ``archive_path`` and prove that nothing was lost.
+
+    The restored table is written to ``out_path``, replacing what is there, and returned. Raises if it
+    differs from the accepted decisions in ``responses``, so that these are not deleted too early.
+    """
+    spark = responses.sparkSession
+    read_archive(spark, archive_path).write.mode("overwrite").parquet(out_path)
+    restored = spark.read.parquet(out_path)
+    expected = archivable(responses).select("day", *(f"decision.{c}" for c in DECISION_COLUMNS))
+    differing = table_diff(expected, restored).take(1)
+    if differing:
+        raise ValueError(f"the archive does not agree with the messages, for example: {differing[0]}")
+    return restored
+
+
+def restore_archived_decisions(spark: SparkSession, root: str) -> DataFrame:
+    """The decisions table, rebuilt from a fresh archive of all messages and compared with them."""
+    archive, out = fresh_path(spark, "decision-archive"), fresh_path(spark, "restored-decisions")
+    responses = quote_responses(spark, root)
+    archive_decisions(responses, archive)
+    return restore_decisions(responses, archive, out)
+
+
+def archived_decisions_by_line(spark: SparkSession, root: str) -> DataFrame:
+    """Archived decisions per company and line of business, read from the files by their row elements."""
+    archive = fresh_path(spark, "decision-archive")
+    archive_decisions(quote_responses(spark, root), archive)
+    texts = T.ArrayType(T.StringType())
+    header = T.StructType([T.StructField(c, texts) for c in ("company", "line")])
+    text = lambda c: F.coalesce(F.array_join(c, ""), F.lit("")).alias(c)
+    return (scan_xml(spark, archive, DECISION_ROOT, header).groupBy(text("company"), text("line"))
+            .agg(F.count(F.lit(1)).alias("decisions")))

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from sluice.functions.patterns import find_all
 from sluice.functions.scalars import epoch_seconds, epoch_to_text, parse_int
 from sluice.operators.inference import with_inferred_types
+from sluice.operators.sketches import heavy_hitters, rolling_distinct, store_daily_distinct
 from sluice.operators.windows import running_max
 from sluice.plans.landing import data_files, header_layouts, match_headers, parse_hits
+from sluice.session import fresh_path
 from sluice.sources.tables import read_table
 
 
@@ -45,6 +47,18 @@ def approx_daily_visitors(spark: SparkSession, root: str, rsd: float = 0.05) ->
         F.approx_count_distinct("visitor_id", rsd).alias("approx_visitors"))
 
 
+def heaviest_visitors(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """Visitors with at least ``share`` of all hits, such as bots and monitors, and about how many they have."""
+    return heavy_hitters(parsed_hits(spark, root), "visitor_id", share, out="hits")
+
+
+def rolling_active_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """About how many different visitors the last 7 and 28 days had, for each day, from stored summaries."""
+    path = fresh_path(spark, "daily-visitors")
+    store_daily_distinct(_timed_visitor_hits(spark, root), "dateof", "visitor_id", path)
+    return rolling_distinct(spark.read.parquet(path), (7, 28), day="dateof", out="visitors_{}d")
+
+
 def _stamp_date(file_key_col: str = "file_key"):
     """The date written by the first eight digits of a file stamp (``yyyyMMdd``)."""
     digits = F.replace(F.col(file_key_col), F.lit("-"), F.lit(""))

@@ -13,8 +13,10 @@ One run:
 
 A run's number follows from the ledger, so a rerun after a crash between the data write and the
 ledger append replaces the folder of the failed run as a whole, whichever files it considers. The
-number of folders depends on runs and dates, not on files. Files with different layouts land in one table; reading it back with the declared
-schema gives NULL for columns a file lacks. A run with nothing new writes nothing.
+number of folders depends on runs and dates, not on files. Readers take only the runs that the ledger
+lists, so rows of a run that crashed are never seen. Files with different layouts land in one table;
+reading it back with the declared schema gives NULL for columns a file lacks. A run with nothing new
+writes nothing.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from sluice.plans.landing import (HIT_COLUMNS, column_positions, data_files, hea
                                   match_headers, split_fields, with_times)
 from sluice.session import fresh_path, fresh_table_name, work_root
 from sluice.sinks.writers import write_bucketed
+from sluice.sources.files import partition_sizes, scan_if_exists
 from sluice.sources.tables import read_table
 
 HIT_TABLE_SCHEMA = T.StructType(
@@ -76,9 +79,16 @@ def plan_ingest(listing: DataFrame, headers: DataFrame, ledger: DataFrame,
         "status", F.when(F.col("names").isNotNull(), F.lit("loaded")).otherwise(F.lit("skipped")))
 
 
-def read_hit_table(spark: SparkSession, path: str) -> DataFrame:
-    """The ingested table with every known column; columns a file lacks read as NULL."""
-    return spark.read.schema(HIT_TABLE_SCHEMA).parquet(path).select(*HIT_TABLE_COLUMNS)
+def read_hit_table(spark: SparkSession, path: str, ledger: DataFrame) -> DataFrame:
+    """The ingested table with every known column and ``run_id``; columns a file lacks read as NULL.
+
+    Only runs that ``ledger`` lists count: what a crashed run left behind stays invisible. Before the first
+    run there are no rows.
+    """
+    stored = scan_if_exists(spark, path, T.StructType(
+        [*HIT_TABLE_SCHEMA.fields, T.StructField("run_id", T.LongType())]))
+    runs = ledger.where("status = 'loaded'").select("run_id").distinct()
+    return stored.join(runs, "run_id", "left_semi").select(*HIT_TABLE_COLUMNS, "run_id")
 
 
 def ingest_run(
@@ -108,7 +118,8 @@ def ingest_run(
     run_id = (last or 0) + 1
 
     loaded = plan.where(F.col("status") == "loaded")
-    rows = with_times(split_fields(lines, column_positions(loaded)), HIT_COLUMNS)
+    positions = column_positions(header_layouts(headers), loaded)
+    rows = with_times(split_fields(lines, positions), HIT_COLUMNS)
     # No shuffle before the write: lines of one file sit in few tasks and cover few dates, so the
     # load stays a map-only job that writes few files.
     run_path = f"{out_path}/run_id={run_id}"
@@ -122,32 +133,51 @@ def ingest_run(
         F.localtimestamp().alias("recorded_at"))
     outcomes.write.mode("append").parquet(ledger_path)
 
-    return IngestResult(run_id, outcomes, read_hit_table(spark, run_path))
+    appended = spark.read.schema(HIT_TABLE_SCHEMA).parquet(run_path).select(*HIT_TABLE_COLUMNS)
+    return IngestResult(run_id, outcomes, appended)
+
+
+def reload_hits(spark: SparkSession, listing: DataFrame, headers: DataFrame, lines: DataFrame,
+                ledger: DataFrame, out_path: str, ledger_path: str) -> IngestResult:
+    """Load again what ``ledger`` records as loaded, into a new table with a ledger of its own.
+
+    For a table that was lost or is to be rebuilt. Each file is loaded once, however often it is recorded.
+    """
+    loaded = ledger.where("status = 'loaded'").select("path").distinct()
+    files = listing.withColumn("path", F.concat_ws("/", "bucket", "object_key")).join(loaded, "path", "left_semi")
+    return ingest_run(spark, files.select(*listing.columns), headers, lines, ledger.limit(0), out_path, ledger_path)
 
 
 def empty_hits(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], HIT_TABLE_SCHEMA)
 
 
-def _ingest_from_tables(spark: SparkSession, root: str, retry_skipped: bool) -> DataFrame:
+def _ingest_from_tables(spark: SparkSession, root: str, out_path: str, retry_skipped: bool = False) -> DataFrame:
     listing = read_table(spark, root, "landing_objects")
     headers = read_table(spark, root, "header_texts")
     lines = read_table(spark, root, "hit_lines")
     ledger = read_table(spark, root, "ingest_ledger")
     result = ingest_run(spark, listing, headers, lines, ledger,
-                        fresh_path(spark, "hits-table"), fresh_path(spark, "ingest-ledger"),
-                        retry_skipped)
+                        out_path, fresh_path(spark, "ingest-ledger"), retry_skipped)
     return result.appended if result.appended is not None else empty_hits(spark)
 
 
 def ingest_clickstream(spark: SparkSession, root: str) -> DataFrame:
     """One ingest run against the landing tables and ledger below ``root``; the appended rows."""
-    return _ingest_from_tables(spark, root, retry_skipped=False)
+    return _ingest_from_tables(spark, root, fresh_path(spark, "hits-table"))
 
 
 def ingest_retry_skipped(spark: SparkSession, root: str) -> DataFrame:
     """An ingest run that also reconsiders files only ever recorded as skipped."""
-    return _ingest_from_tables(spark, root, retry_skipped=True)
+    return _ingest_from_tables(spark, root, fresh_path(spark, "hits-table"), retry_skipped=True)
+
+
+def hit_storage_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Files and bytes of each date partition after an ingest run, to find days to merge or move."""
+    out = fresh_path(spark, "hits-table")
+    if _ingest_from_tables(spark, root, out).isEmpty():
+        return spark.createDataFrame([], "dateof date, files long, bytes long, largest_bytes long")
+    return partition_sizes(spark, out, "dateof").withColumn("dateof", F.col("dateof").cast("date"))
 
 
 # ------------------------------------------------------------------ ledger reconciliation
@@ -195,23 +225,36 @@ def bucket_hits_by_visitor(spark: SparkSession, root: str) -> DataFrame:
     return bucket_hits(spark, parsed_hits(spark, root), table, path=fresh_path(spark, table))
 
 
-def entry_pages(bucketed: DataFrame) -> DataFrame:
+# Buckets over which the hits of one visitor are spread where hits meet their visitor's entry page.
+VISITOR_PARTS = 16
+
+
+def entry_pages(parted: DataFrame, parts: int = VISITOR_PARTS) -> DataFrame:
     """Each hit with its visitor's entry page (the page of the visitor's first timed hit).
 
-    ``bucketed`` is a table bucketed by ``visitor_id`` (see :func:`bucket_hits`): the per-visitor
-    aggregate and the join back to every hit both read the buckets in place, so neither shuffles.
-    Hits without a visitor get no entry page.
+    ``parted`` is a table bucketed by ``visitor_id`` and ``part``, a number below ``parts`` that splits the hits
+    of each visitor. Hits are read in place: only one row per visitor and part is shuffled, once to
+    find the entry page and once to bring it to each part, so a very busy visitor is the work of many
+    tasks. Hits without a visitor get no entry page.
     """
-    timed = bucketed.where(F.col("visitor_id").isNotNull() & F.col("times").isNotNull())
-    first = timed.groupBy("visitor_id").agg(
-        F.min_by("page_url", F.struct("times", parse_int("hit_id", "bigint"))).alias("entry_page"))
-    return bucketed.join(first, "visitor_id", "left").select(
+    timed = parted.where(F.col("visitor_id").isNotNull() & F.col("times").isNotNull())
+    place = F.struct("times", parse_int("hit_id", "bigint").alias("n"))
+    first = timed.groupBy("visitor_id", "part").agg(
+        F.min(place).alias("place"), F.min_by("page_url", place).alias("page_url"))
+    entry = first.groupBy("visitor_id").agg(F.min_by("page_url", "place").alias("entry_page"))
+    copies = entry.select("visitor_id", "entry_page", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    return parted.join(copies, ["visitor_id", "part"], "left").select(
         "visitor_id", "hit_id", "times", "page_url", "entry_page")
 
 
 def hits_with_entry_page(spark: SparkSession, root: str) -> DataFrame:
-    """Every parsed hit next to its visitor's entry page, via the visitor-bucketed table."""
-    return entry_pages(bucket_hits_by_visitor(spark, root))
+    """Every parsed hit next to its visitor's entry page, via a table bucketed by visitor and part."""
+    table = fresh_table_name("hits_by_visitor_part")
+    part = F.pmod(F.xxhash64("hit_id", "times", "page_url"), F.lit(VISITOR_PARTS)).cast("int")
+    hits = parsed_hits(spark, root).select("visitor_id", "hit_id", "times", "page_url", part.alias("part"))
+    write_bucketed(hits, table, int(spark.conf.get("spark.sql.shuffle.partitions")), ["visitor_id", "part"],
+                   ["times"], path=fresh_path(spark, table))
+    return entry_pages(spark.table(table))
 
 
 # ------------------------------------------------------------------ reference SQL (DuckDB)

@@ -10,9 +10,9 @@ The landing area is described by three tables, whatever storage holds the files:
 
 Each data file is read under the header file carrying the same stamp. Rather than one scan per
 header layout, the header of every file is reduced to the position of each known column, and every
-line is split once and picked apart by those positions. The per-file table is tiny next to the
-lines, so it is broadcast after its size has been checked and the line table is not shuffled; only
-with more files than the broadcast budget allows does the join fall back to a shuffle join.
+line is split once and picked apart by those positions. The positions are derived from the header
+texts alone, so Spark knows how small they are and, up to its broadcast threshold, joins them to the
+lines without a shuffle.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from sluice.functions.patterns import file_key
 from sluice.functions.scalars import empty_to_null, parse_event_time
-from sluice.operators.joins import broadcast_if_small
 
 DATA_BUCKET = "hits"
 HEADER_BUCKET = "headers"
@@ -82,10 +81,11 @@ def match_headers(files: DataFrame, layouts: DataFrame) -> DataFrame:
     return files.join(layouts, "file_key", "left")
 
 
-def column_positions(matched: DataFrame, columns: Sequence[str] = HIT_COLUMNS) -> DataFrame:
-    """Per loadable file, the 1-based position of each known column in its header (0 if absent)."""
-    return matched.where(F.col("names").isNotNull()).select(
-        "object_key", "file_key",
+def column_positions(layouts: DataFrame, files: DataFrame, columns: Sequence[str] = HIT_COLUMNS) -> DataFrame:
+    """For each of ``files`` that has a header, the 1-based position of each known column (0 if absent)."""
+    # A semi join keeps Spark's size estimate at that of the header texts.
+    return layouts.join(files.select("file_key"), "file_key", "left_semi").select(
+        F.concat(F.lit(DATA_PREFIX), "file_key", F.lit(DATA_SUFFIX)).alias("object_key"), "file_key",
         *[F.array_position("names", c).cast("int").alias(f"_pos_{c}") for c in columns],
     )
 
@@ -100,7 +100,6 @@ def split_fields(
     positions: DataFrame,
     columns: Sequence[str] = HIT_COLUMNS,
     keep: Sequence[str] = (),
-    max_broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Name the tab-separated values of every non-blank line by its file's header.
 
@@ -108,12 +107,10 @@ def split_fields(
     header are NULL; surplus values are dropped. Output: ``keep`` columns, ``file_key``, then
     ``columns``.
     """
-    small = (broadcast_if_small(positions) if max_broadcast_bytes is None
-             else broadcast_if_small(positions, max_broadcast_bytes))
     # Split once into an array column; later expressions index it instead of re-splitting.
     split = lines.where(~is_blank("line")).select(
         *keep, "object_key", F.split(F.col("line"), "\t", -1).alias("_parts"))
-    joined = split.join(small, "object_key")
+    joined = split.join(positions, "object_key")
     values = [
         F.when(F.col(f"_pos_{c}") > 0,
                empty_to_null(F.get(F.col("_parts"), F.col(f"_pos_{c}") - 1))).alias(c)
@@ -135,8 +132,8 @@ def parse_hits(
     ``yyyy-MM-dd HH:mm:ss`` with a space or ``T`` and an optional ``Z``), the text columns,
     ``dateof`` and ``file_key``.
     """
-    matched = match_headers(data_files(listing), header_layouts(headers))
-    rows = split_fields(lines, column_positions(matched, columns), columns, keep)
+    positions = column_positions(header_layouts(headers), data_files(listing), columns)
+    rows = split_fields(lines, positions, columns, keep)
     return with_times(rows, columns, keep)
 
 

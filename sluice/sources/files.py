@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,6 +138,19 @@ def scan_parquet(spark: SparkSession, path: str, merge_schema: bool = False) ->
     return spark.read.option("mergeSchema", merge_schema).parquet(path)
 
 
+def scan_if_exists(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Parquet files under a declared schema; no rows if nothing has been written at ``path`` yet.
+
+    Only a missing path counts as empty. Taking an unreadable one for empty could repeat earlier work.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def scan_typed(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Bind a scan to a declared record type; missing columns are an error, not silent NULLs."""
     df = spark.read.format(fmt).load(path)
@@ -149,7 +163,8 @@ def scan_typed(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
 
 def scan_xml(spark: SparkSession, path: str, row_tag: str, schema: T.StructType | None = None) -> DataFrame:
     """One row per ``row_tag`` element of XML files (declare a schema to keep text as written)."""
-    reader = spark.read.option("rowTag", row_tag)
+    reader = (spark.read.option("rowTag", row_tag).option("ignoreSurroundingSpaces", False)
+              .option("nullValue", "\u0000"))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.xml(path)
@@ -171,3 +186,16 @@ def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     return df.select("path", F.element_at(F.split("path", "/"), -1).alias("name"),
                      F.col("length").alias("size_bytes"),
                      F.col("modificationTime").alias("last_modified"))
+
+
+def partition_sizes(spark: SparkSession, root: str, column: str, glob: str = "*.parquet") -> DataFrame:
+    """Data files of a partitioned table per value of one partition column, from the listing alone.
+
+    ``files``, ``bytes`` and ``largest_bytes`` count all files below the folders ``column=<value>``, at any
+    depth. The folder of missing values gives NULL.
+    """
+    value = F.regexp_extract("path", f"/{column}=([^/]*)/", 1)
+    return (list_files(spark, root, glob)
+            .groupBy(F.nullif(F.url_decode(value), F.lit("__HIVE_DEFAULT_PARTITION__")).alias(column))
+            .agg(F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("bytes"),
+                 F.max("size_bytes").alias("largest_bytes")))

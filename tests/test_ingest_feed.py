@@ -31,7 +31,8 @@ def test_ingest_rerun_and_replay_add_nothing(spark, sf001):
     listing, headers, lines, ledger = _landing(spark, sf001)
     out, ledger_path = fresh_path(spark, "t-out"), fresh_path(spark, "t-ledger")
     first = ingest.ingest_run(spark, listing, headers, lines, ledger, out, ledger_path)
-    n = ingest.read_hit_table(spark, out).count()
+    stored = lambda path, *ledgers: sum(ingest.read_hit_table(spark, path, spark.read.parquet(of)).count() for of in ledgers)
+    n = stored(out, ledger_path)
     assert first.appended.count() == n > 0
     widths = {r["path"]: r["n_columns"] for r in first.header_widths.collect()}
     assert widths and all(w in (11, 13) for w in widths.values())
@@ -40,17 +41,18 @@ def test_ingest_rerun_and_replay_add_nothing(spark, sf001):
     seen = ledger.unionByName(spark.read.parquet(ledger_path))
     again = ingest.ingest_run(spark, listing, headers, lines, seen, out, ledger_path)
     assert again.appended is None
-    assert ingest.read_hit_table(spark, out).count() == n
+    assert stored(out, ledger_path) == n
 
     # A replay after a crash before the ledger append replaces the run, also if it takes other files.
     ingest.ingest_run(spark, listing, headers, lines, ledger, out, fresh_path(spark, "t-ledger2"))
-    assert ingest.read_hit_table(spark, out).count() == n
+    assert stored(out, ledger_path) == n
     path = first.header_widths.first().path
     one = listing.where(F.concat_ws("/", "bucket", "object_key") == path)
-    more, fewer = (ingest.ingest_run(spark, files, headers, lines, ledger.limit(0), out + "-replayed",
-                                     fresh_path(spark, "t-ledger")) for files in (listing, one))
+    replayed = fresh_path(spark, "t-ledger3")
+    more, fewer = (ingest.ingest_run(spark, files, headers, lines, ledger.limit(0), out + "-replayed", kept)
+                   for files, kept in ((listing, fresh_path(spark, "t-ledger4")), (one, replayed)))
     assert fewer.run_id == more.run_id == 1
-    assert ingest.read_hit_table(spark, out + "-replayed").count() == fewer.appended.count()
+    assert stored(out + "-replayed", replayed) == fewer.appended.count()
 
     outcomes = spark.read.parquet(ledger_path)
     assert outcomes.where("status = 'skipped' AND n_columns IS NOT NULL").count() == 0
@@ -67,8 +69,8 @@ def test_mixed_layouts_read_back_merged(spark, sf001):
     out = fresh_path(spark, "t-layouts")
     result = ingest.ingest_run(spark, listing, headers, lines, empty_ledger, out,
                                fresh_path(spark, "t-l"))
-    table = ingest.read_hit_table(spark, out)
-    assert tuple(table.columns) == ingest.HIT_TABLE_COLUMNS
+    table = ingest.read_hit_table(spark, out, result.outcomes)
+    assert tuple(table.columns) == (*ingest.HIT_TABLE_COLUMNS, "run_id")
     with_agent = table.where(F.col("user_agent").isNotNull()).select("file_key").distinct().count()
     without = table.where(F.col("user_agent").isNull()).select("file_key").distinct().count()
     assert with_agent > 0 and without > 0
@@ -188,7 +190,8 @@ def test_cli_ingest_from_folders_is_incremental(spark, tmp_path, capsys):
     first = capsys.readouterr().out
     assert "loaded hits/hit_data_20240101-1.tsv.gz (3 columns)" in first
     assert "skipped hits/hit_data_20240102-1.tsv.gz" in first
-    table = ingest.read_hit_table(spark, str(tmp_path / "table"))
+    stored = lambda: ingest.read_hit_table(spark, str(tmp_path / "table"), spark.read.parquet(str(tmp_path / "ledger")))
+    table = stored()
     assert sorted(r.dateof.isoformat() for r in table.collect()) == ["2023-12-31", "2024-01-01"]
     assert main(args) == 0
     assert "nothing written" in capsys.readouterr().out
@@ -198,7 +201,7 @@ def test_cli_ingest_from_folders_is_incremental(spark, tmp_path, capsys):
     assert "nothing written" in capsys.readouterr().out
     assert main(args + ["--retry-skipped"]) == 0
     assert "loaded hits/hit_data_20240102-1.tsv.gz" in capsys.readouterr().out
-    assert ingest.read_hit_table(spark, str(tmp_path / "table")).count() == 3
+    assert stored().count() == 3
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
@@ -253,7 +256,8 @@ def test_entry_page_join_reads_buckets_in_place(spark, sf001):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
-    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    # Hits come from their buckets; only the entry pages, one row per visitor and part, are shuffled.
+    assert "Exchange" not in plan[plan.index("SortMergeJoin"):plan.index("FileScan")]
 
 
 def test_cli_stream_drain(spark, tmp_path):

@@ -115,6 +115,7 @@ def test_relational_helpers(spark):
     assert P.filter_membership(df, "dest", ["US"], [F.col("origin").contains("C")]).count() == 1
     diff = P.table_diff(df, df.limit(1)).groupBy("_side").count().collect()
     assert {r["_side"]: r["count"] for r in diff} == {"missing": 2}
+    assert P.table_diff(df, df.repartition(3)).count() == 0 and P.table_diff(df.limit(0), df.limit(0)).count() == 0
     assert P.union_rows(df, df).count() == 6
     profile = P.partition_profile(spark.range(0, 100, 1, 4)).collect()
     assert sorted(r.rows for r in profile) == [25, 25, 25, 25]

@@ -70,37 +70,10 @@ def test_time_spent_quartiles_within_rank_bound(spark, data_root, tables):
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
 
 
-def test_broadcast_guard_falls_back_to_shuffle_join(spark, sf001):
-    from sluice.functions.scalars import parse_int
-    from sluice.operators.joins import broadcast_if_small, estimated_row_bytes
-    from sluice.plans.landing import (column_positions, data_files, header_layouts, match_headers,
-                                      split_fields)
-
-    small = spark.range(10).selectExpr("CAST(id AS STRING) AS k")
-    assert "ResolvedHint (strategy=broadcast)" in \
-        broadcast_if_small(small)._jdf.queryExecution().analyzed().toString()
-    tiny_budget = estimated_row_bytes(small.schema) * 5
-    assert "broadcast" not in \
-        broadcast_if_small(small, tiny_budget)._jdf.queryExecution().analyzed().toString()
-    # With no room to broadcast, the line parse still gives the same rows through a shuffle join.
-    lines = spark.read.parquet(f"{sf001}/hit_lines.parquet")
-    listing = spark.read.parquet(f"{sf001}/landing_objects.parquet")
-    headers = spark.read.parquet(f"{sf001}/header_texts.parquet")
-    positions = column_positions(match_headers(data_files(listing), header_layouts(headers)))
-    wide = split_fields(lines, positions, ("hit_id",))
-    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
-    saved = {k: spark.conf.get(k, None) for k in keys}
-    try:
-        for k in keys:
-            spark.conf.set(k, "-1")
-        narrow = split_fields(lines, positions, ("hit_id",), max_broadcast_bytes=1)
-        assert "SortMergeJoin" in narrow._jdf.queryExecution().executedPlan().toString()
-        key = parse_int("hit_id", "bigint")
-        got = sorted(r[0] for r in narrow.select(key).collect() if r[0] is not None)
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-    assert got == sorted(r[0] for r in wide.select(key).collect() if r[0] is not None)
+def test_plan_size_does_not_grow_with_ranges(spark):
+    from sluice.operators.windows import moving_average
+
+    series = spark.range(40_000).selectExpr("id AS er", "CAST(id % 7 AS INT) AS stock")
+    few, many = (len(_plan(moving_average(series, "stock", "er", 3, bucket_rows=rows)).splitlines())
+                 for rows in (20_000, 20))
+    assert few == many
