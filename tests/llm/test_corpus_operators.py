@@ -212,6 +212,29 @@ def test_exact_copies_go_with_all_columns_kept(odd, empty):
     assert exact_dedup.without_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda text: F.unhex(F.hex(F.length(text) % 2))],
+                         ids=["sha256", "clashing"])
+def test_second_batch_is_judged_against_the_first(spark, tmp_path, digest):
+    schema, index = "doc_id long, text string", str(tmp_path / "index")
+    batches = [[(5, "a b"), (7, "a  b"), (9, "c d"), (None, "no id")],
+               [(1, "a\nb"), (2, "new"), (3, "new"), (4, "no id"), (6, "x"), (8, None)],
+               [(0, ""), (0, "new"), (10, "a b"), (11, "last")]]
+    found = []
+    for number, rows in enumerate(batches):
+        path = str(tmp_path / f"docs-{number}")
+        spark.createDataFrame(rows, schema).write.parquet(path)
+        judged = exact_dedup.exact_duplicates(spark.read.parquet(path), digest=digest, index=index)
+        found.append({row.doc_id: (row.keep_id, row.kept) for row in judged.collect() if row.doc_id != 0})
+        found[-1]["kept"] = judged.where("kept").count()
+    assert found[0] == {5: (5, True), 7: (5, False), 9: (9, True), None: (None, True), "kept": 3}
+    if digest is exact_dedup.sha256:
+        assert found[1] == {1: (5, False), 2: (2, True), 3: (2, False), 4: (None, False), 6: (6, True), 8: (8, True), "kept": 3}
+        assert found[2] == {10: (5, False), 11: (11, True), "kept": 1}
+    else:
+        # The index holds one text for each digest, so only that one is known in later batches.
+        assert found[1][1] == (5, False) and found[1][2] == (2, True) and found[1][6] == (6, True)
+
+
 def test_common_lines_equal_brute_force(spark, empty):
     texts = ["Menu \na\nmenu", "\tMENU\nb", "menu\n\nÉ", None, "", "é\nmenu x", "menu\nmenu"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
