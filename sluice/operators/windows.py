@@ -69,6 +69,21 @@ def order_buckets(df: DataFrame, order_key: Column, bucket_rows: int = DEFAULT_B
     return df.withColumn(bucket_col, _range_number(order_key.cast("long"), cuts) if cuts else F.lit(0))
 
 
+def count_smaller(df: DataFrame, order_key: Column, out: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Add to each row how many rows of the whole table have a strictly smaller integral ``order_key``.
+
+    Rows are counted inside ranges of the key, on top of the sizes of all earlier ranges. Equal keys
+    share a range and get the same number.
+    """
+    ranged = order_buckets(df, order_key, bucket_rows)
+    sizes = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    # One row for each range, so this window without groups is small.
+    earlier = F.coalesce(F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    inside = F.rank().over(Window.partitionBy("_bucket").orderBy(order_key)) - 1
+    return (ranged.withColumn("_inside", inside).join(sizes.select("_bucket", earlier.alias("_earlier")), "_bucket")
+            .withColumn(out, F.col("_earlier") + F.col("_inside")).select(*[c for c in df.columns if c != out], out))
+
+
 def running_max(
     df: DataFrame,
     col: str,

@@ -134,22 +134,35 @@ def visitor_running_max_time_spent(spark: SparkSession, root: str) -> DataFrame:
 VISIT_GAP_SECONDS = 1800
 
 
-def sessions(hits: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
-    """Visits of each visitor: first and last time, distinct hits, entry and exit page.
+def timed_places(hits: DataFrame, *more: str, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Timed hits of known visitors: ``visitor_id``, ``hit_id``, ``slot``, ``place`` and the columns ``more``.
 
-    Hits are first reduced to slots as long as the gap. A slot never holds two visits, so only slots,
-    a few dozen a day however busy the visitor, have to be put in order.
+    ``place`` puts a visitor's hits in order: by time, numeric id and page, then by the columns ``more``. A
+    ``slot`` is as long as the gap between visits, so it never holds two visits.
     """
     slot = F.floor(F.unix_timestamp("times") / gap_seconds).alias("slot")
-    place = F.struct("times", parse_int("hit_id", "bigint").alias("n"), "page_url")
-    timed = hits.where(F.col("visitor_id").isNotNull() & F.col("times").isNotNull()).select(
+    place = F.struct("times", parse_int("hit_id", "bigint").alias("n"), "page_url", *more)
+    return hits.where(F.col("visitor_id").isNotNull() & F.col("times").isNotNull()).select(
         "visitor_id", "hit_id", slot, place.alias("place"))
+
+
+def visit_slots(timed: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """``first`` and ``last`` place of each visitor's slots, and the ``session_start`` of the visit they belong to.
+
+    Only slots, a few dozen a day however busy the visitor, have to be put in order.
+    """
     slots = timed.groupBy("visitor_id", "slot").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     by_slot = Window.partitionBy("visitor_id").orderBy("slot")
     before = F.lag("last.times").over(by_slot)
     begins = before.isNull() | (F.col("first.times") > before + F.make_dt_interval(secs=F.lit(gap_seconds)))
     start = F.max(F.when(F.col("begins"), F.col("first.times"))).over(by_slot)
-    visits = slots.withColumn("begins", begins).withColumn("session_start", start)
+    return slots.withColumn("begins", begins).withColumn("session_start", start)
+
+
+def sessions(hits: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Visits of each visitor: first and last time, distinct hits, entry and exit page."""
+    timed = timed_places(hits, gap_seconds=gap_seconds)
+    visits = visit_slots(timed, gap_seconds)
     bounds = visits.groupBy("visitor_id", "session_start").agg(
         F.min("first").alias("first"), F.max("last").alias("last"))
     counted = (timed.select("visitor_id", "slot", "hit_id").distinct()

@@ -6,11 +6,11 @@ messages, reasons or notes is aggregated where its rows are read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.patterns import ISO_DATE, find_all
-from sluice.plans.decisions import clean_state, quote_responses
+from sluice.plans.decisions import clean_state, decisions_and_rejects, quote_responses, unique_messages
 from sluice.plans.notes import quote_notes
 from sluice.plans.reason_profiles import quote_reasons
 
@@ -48,6 +48,30 @@ def quote_overview(spark: SparkSession, root: str) -> DataFrame:
     return overview(quote_responses(spark, root), quote_reasons(spark, root), quote_notes(spark, root))
 
 
+def profile_changes(responses: DataFrame) -> DataFrame:
+    """Profiles that a quote's decision has and the one before had not, or the other way round.
+
+    Decisions follow each other by start time, those without one first, then by message id. Redelivered
+    messages count once; rejected documents are passed over.
+    """
+    accepted, _ = decisions_and_rejects(responses.where("quote_id IS NOT NULL"))
+    profiles = F.array_sort(F.array_distinct(F.flatten(F.transform("decision.reasons", lambda g: g["reasons"]["Profile"]))))
+    decisions = unique_messages(accepted.select(
+        "quote_id", "msg_id", message_time("msg_start_ts").alias("started"), profiles.alias("profiles")))
+    in_turn = Window.partitionBy("quote_id").orderBy(F.col("started").asc_nulls_first(), "msg_id")
+    pairs = decisions.select("quote_id", "msg_id", "profiles", F.lag("msg_id").over(in_turn).alias("previous_msg_id"),
+                             F.lag("profiles").over(in_turn).alias("before")).where("previous_msg_id IS NOT NULL")
+    change = lambda one, other, name: F.transform(
+        F.array_except(one, other), lambda p: F.struct(p.alias("profile"), F.lit(name).alias("change")))
+    changes = F.concat(change("profiles", "before", "added"), change("before", "profiles", "dropped"))
+    return pairs.select("quote_id", "msg_id", "previous_msg_id", F.inline(changes))
+
+
+def decision_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What changed in each quote's decision from one message to the next."""
+    return profile_changes(quote_responses(spark, root))
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 
 # With the fields of latest_message as columns, and without built_at, which is the time of the run.

@@ -10,12 +10,15 @@ nor repeats a file and readers never see a half-written batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.plans.feed import drop_untimed, feed_rows, names_from_lines
+from sluice.sources.files import scan_if_exists
 
 DEFAULT_TRIGGER = "30 minutes"
 
@@ -141,3 +144,44 @@ def read_daily_counts(spark: SparkSession, out_path: str) -> DataFrame:
     visitors = partials.groupBy("dateof", "web_browser", "visitor_id").agg(F.sum("hits").alias("hits"))
     return visitors.groupBy("dateof", "web_browser").agg(
         F.sum("hits").alias("hits"), F.count("visitor_id").alias("visitors"))
+
+
+def _write_unseen(out_path: str, schema: T.StructType):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, rows = batch.sparkSession, batch.distinct()
+        # One value for each calendar day; only these partitions of earlier batches can hold copies.
+        days = [row[0] for row in rows.select("dateof").distinct().collect()]
+        day = F.col("dateof").isin([d for d in days if d is not None])
+        stored = scan_if_exists(spark, out_path, T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
+        earlier = stored.where((F.col("batch") < batch_id) & (day | F.col("dateof").isNull() if None in days else day))
+        same = [rows[c].eqNullSafe(earlier[c]) for c in rows.columns]
+        # A batch that is replayed after a restart replaces what it wrote before.
+        (rows.join(earlier, reduce(Column.__and__, same), "left_anti")
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("dateof")
+         .parquet(f"{out_path}/batch={batch_id}"))
+
+    return write
+
+
+def stream_unique_hits(
+    spark: SparkSession,
+    landing_path: str,
+    names_path: str,
+    out_path: str,
+    checkpoint_path: str,
+    available_now: bool = False,
+    trigger_interval: str = DEFAULT_TRIGGER,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """The feed ETL for a source that resends lines: rows equal in all columns are stored once.
+
+    A copy may come in any file and any time later, so each batch is compared with what the table
+    already holds for its days. Read the table with :func:`read_feed_output`.
+    """
+    names = read_name_file(spark, names_path)
+    rows = feed_rows(read_feed_stream(spark, landing_path, max_files_per_trigger), names)
+    writer = (rows.writeStream.foreachBatch(_write_unseen(out_path, feed_output_schema(names)))
+              .option("checkpointLocation", checkpoint_path))
+    writer = writer.trigger(availableNow=True) if available_now else \
+        writer.trigger(processingTime=trigger_interval)
+    return writer.start()
