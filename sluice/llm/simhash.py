@@ -103,8 +103,12 @@ def _linked(prints: DataFrame, max_bits: int) -> DataFrame:
              .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("part"))
              .checkpoint())
 
-    # ... so that the join of all equal index keys only has to report links between groups.
-    one = _index(known.select("fingerprint", "part"), max_bits)
+    # ... so that the join of all equal index keys only has to report links between groups. Keys that
+    # one group has to itself are left out, or every pair of its members would meet there.
+    of_key = Window.partitionBy("key")
+    one = (_index(known.select("fingerprint", "part"), max_bits)
+           .withColumns({"least": F.min("part").over(of_key), "most": F.max("part").over(of_key)})
+           .where("least < most").drop("least", "most"))
     other = one.toDF("other_fingerprint", "other_part", "key")
     links = (one.join(other, "key")
              .where((F.col("part") < F.col("other_part"))
