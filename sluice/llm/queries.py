@@ -104,7 +104,7 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of all sources takes from every document."""
     sizes = mixing.document_sizes(read_table(spark, tables_dir, "documents")).checkpoint()
-    mixed = mixing.repetitions(sizes, sizes.select("source", "size"))
+    mixed = mixing.repetitions(sizes, sizes)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
