@@ -22,8 +22,8 @@ from sluice.session import work_root
 _WORDS = re.compile(r"[^\W\d_]+")
 # Words that were never seen are judged by their first letters.
 STEM_LETTERS = 4
-# Log-odds from which a word counts, the cost of each word between two such, and most words kept.
-LEAST_ODDS, GAP_COST, MOST_WORDS = 1.5, 0.02, 50_000
+# Log-odds from which a word counts, and the cost of each word between two such.
+LEAST_ODDS, GAP_COST = 1.5, 0.02
 # Strength of the prior: shares of all counts that go by a word's overall frequency, and a flat count.
 PRIOR_SHARE, PRIOR_COUNT = 0.01, 1.0
 # Passages are reported if fewer than this many are expected by chance in a clean text as long.
@@ -121,12 +121,12 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
                   / (F.col("clean") * min(all_toxic / max(all_clean, 1.0), 1.0) + prior))
     scored = counts.select("word", stem.alias("stem"), score.alias("score"))
     telling = scored.where(F.col("score") >= LEAST_ODDS)
-    top = telling.orderBy(F.desc("score"), "word").limit(MOST_WORDS)
     # Words that were counted and found harmless must not be judged by a toxic stem.
     stems = telling.where(F.endswith("word", F.lit("*"))).select(F.col("word").alias("stem"))
     harmless = (scored.where((F.col("score") < LEAST_ODDS) & ~F.endswith("word", F.lit("*")))
-                .join(F.broadcast(stems), "stem", "left_semi"))
-    odds = {row.word: 0.0 for row in harmless.collect()} | {row.word: row.score for row in top.collect()}
+                .join(stems, "stem", "left_semi"))
+    # No more words than the bounded sample of labelled texts has.
+    odds = {row.word: 0.0 for row in harmless.collect()} | {row.word: row.score for row in telling.collect()}
     model = ToxicityModel(odds, 0.0, 1.0, 1.0)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
