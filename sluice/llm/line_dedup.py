@@ -32,12 +32,13 @@ def drop_common_lines(docs: DataFrame, least_documents: int = 10, least_chars: i
     hashes = F.array_distinct(F.transform("lines", lambda line: _line_hash(line, least_chars)))
     common = (texts.select(F.explode(hashes).alias("hash")).where("hash IS NOT NULL")
               .groupBy("hash").count().where(F.col("count") >= least_documents)
-              .select("hash", F.lit(True).alias("common")))
+              .select(F.struct("hash").alias("key"), F.lit(True).alias("common")))
     lines = (texts.withColumn("row", F.monotonically_increasing_id())
              .select("row", "doc_id", F.posexplode("lines").alias("place", "line"))
              .withColumn("hash", _line_hash(F.col("line"), least_chars)))
     kept = F.when(F.col("common").isNull(), F.struct("place", "line"))
-    return (lines.join(common, "hash", "left").groupBy("row", "doc_id")
+    # Wrapped keys make Spark shuffle both sides, and only then can it split a line that is everywhere.
+    return (lines.join(common, F.struct("hash") == F.col("key"), "left").groupBy("row", "doc_id")
             .agg(F.array_sort(F.collect_list(kept)).alias("kept"),
                  F.count("*").alias("n_lines"), F.count("common").alias("n_dropped"))
             .select("doc_id", F.array_join(F.col("kept.line"), "\n").alias("text"),
