@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 import xxhash
 from pyspark.sql import functions as F
@@ -132,6 +133,40 @@ def test_licenses_are_found_without_the_word_license(spark):
     assert [found[i].score for i in range(len(texts))] == [0.8, 0.8, 0.8, 0, 0]
 
 
+LICENSE_TEXTS = {
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    "documentation files (the \"Software\"), to deal": "mit",
+    "Redistribution and use in source and binary forms, with or without\n# modification, are permitted": "bsd",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "You can redistribute it under the GPL.": "gpl", "GPL-2.0-or-later": "gpl", "BSD-3-Clause": "bsd", "CC-BY-SA-4.0": "cc-by-sa",
+    "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "gpl,lgpl",
+    "SPDX-License-Identifier: MIT OR Apache-2.0": "apache,mit",
+    "SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0": "gpl",
+    "This is free and unencumbered software released into the public domain.": "unlicense",
+    "Not licensed under the MPL license": "", "It is not released under the GPL": "", "A driver license php course": "",
+    "The MIT License": "mit", "Planting permission for plots": "", "License: Zlib": "zlib"}
+
+
+def test_license_texts_identifiers_and_denials(spark):
+    docs = spark.createDataFrame(list(enumerate(LICENSE_TEXTS)), "doc_id long, text string")
+    found = {row.doc_id: ",".join(row.labels) for row in licenses.scan_licenses(docs).collect()}
+    assert dict(zip(LICENSE_TEXTS, (found[i] for i in range(len(found))))) == LICENSE_TEXTS
+
+
+def test_suppression_equals_brute_force(spark):
+    draw, parts = random.Random(3), [*LICENSE_TEXTS, "licensed under the", "MIT license", "version 2", "apache", "or", "license", "gpl", "not"]
+    texts = [" ".join(draw.choice(parts) for _ in range(draw.randrange(1, 7))) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table = licenses.rules()
+    for row in licenses.scan_licenses(docs).collect():
+        words = " " + " ".join(re.findall("[0-9a-z]+", texts[row.doc_id].lower())) + " "
+        found = [(words[:m.start()].count(" ") - 1, words[:m.end()].count(" ") - 1, -priority, label)
+                 for *_, pattern, label, priority, _ in table for m in regex.finditer(pattern, words)]
+        outer = {(a, b, label) for a, b, order, label in found if label and not any(
+            (c <= a and b <= d and (c, d) != (a, b)) or ((c, d) == (a, b) and other < order) for c, d, other, _ in found)}
+        assert {(d.start, d.end, d.label) for d in row.detections} == outer, texts[row.doc_id]
+
+
 def _best_segment(scores):
     return max((sum(scores[i:j]) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)), default=0)
 
@@ -311,6 +346,17 @@ def test_source_targets_and_mix(spark, odd, empty):
     assert taken == pytest.approx({"a": 40000, "b": 20000}, rel=0.05)
     assert mixed.exceptAll(mixing.mix(docs)).count() == 0
     assert mixing.mix(odd).columns == odd.columns and mixing.mix(empty).count() == 0
+    # Columns that have the names of what is worked out on the way come back as they were.
+    own = docs.limit(50).selectExpr("*", "'mine' AS target", "doc_id AS copies", "'x' AS source_size", "'y' AS row")
+    assert mixing.mix(own).where("target <> 'mine' OR copies <> doc_id OR source_size <> 'x' OR row <> 'y'").count() == 0
+
+
+def test_small_sources_come_near_their_target(spark):
+    # Documents of very different sizes, so that single draws would miss the target by far.
+    docs = spark.range(80).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'a', 'b') AS source", "repeat('w ', 10 + CAST(id * id AS INT)) AS text")
+    sizes = mixing.document_sizes(docs)
+    taken = mixing.repetitions(sizes, sizes).groupBy("source", "target").agg(F.sum(F.expr("size * copies")).alias("taken"))
+    assert all(abs(row.taken - row.target) < 0.05 * row.target for row in taken.collect())
 
 
 def test_pipeline_runs_and_keeps_columns(spark, data_root):
