@@ -1,7 +1,8 @@
 """Quality scores from random-indexing word vectors and a small neural network.
 
 Every word has a fixed sparse random vector. A word's meaning vector is the sum of the random vectors
-of its neighbours over the whole corpus, gathered in one pass without any training. Vectors are
+of its neighbours over the whole corpus, gathered in one pass without any training. Words that are
+widespread in the labelled sample have vectors of their own, all others share some. Vectors are
 pooled per document, and a two-layer network, fitted on a bounded sample of labelled documents and
 calibrated by a temperature on held-back ones, turns them into the probability of good quality.
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -19,18 +21,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TOKENS = re.compile(r"[^\W_]+|[^\w\s]+")
-# Words share this many rows of the vector table, which bounds its size whatever the corpus holds.
-ROWS, WIDTH = 4096, 32
+# The vector table has a row for each of so many words that the most labelled texts hold. All other words
+# share some rows by their hash, which bounds the table's size whatever the corpus holds.
+OWN_ROWS, SHARED_ROWS, WIDTH = 12_288, 4096, 32
+ROWS = OWN_ROWS + SHARED_ROWS
 _HIDDEN, _STEPS, _RATE = 32, 600, 0.01
 
 
 class _RowOf(dict):
-    """Table row of each token, remembered for up to a million tokens."""
+    """Table row of each token, remembered for up to a million tokens; ``own`` are the tokens with their own."""
+
+    def __init__(self, own: dict[str, int]):
+        super().__init__()
+        self.own = own
 
     def __missing__(self, token: str) -> int:
         if len(self) >= 1_000_000:
             self.clear()
-        row = self[token] = zlib.crc32(token.encode()) % ROWS
+        row = self.own.get(token)
+        if row is None:
+            row = OWN_ROWS + zlib.crc32(token.encode()) % SHARED_ROWS
+        self[token] = row
         return row
 
 
@@ -39,14 +50,29 @@ def _rows(text: str, row_of: _RowOf) -> np.ndarray:
     return np.fromiter(map(row_of.__getitem__, tokens), np.int64, len(tokens))
 
 
-def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
+def own_rows(labelled: DataFrame) -> dict[str, int]:
+    """Table rows of the ``OWN_ROWS`` words that the most texts of the labelled sample hold, ties by the word."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = Counter(word for t in batch.column(0) for word in set(_TOKENS.findall(t.as_py().lower())))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(texts.keys(), pa.string()), pa.array(texts.values(), pa.int64())], names=["word", "texts"])
+
+    words = (labelled.select("text").mapInArrow(count, "word string, texts long").groupBy("word")
+             .agg(F.sum("texts").alias("texts")).orderBy(F.desc("texts"), "word").limit(OWN_ROWS))
+    return {row.word: i for i, row in enumerate(words.collect())}
+
+
+def word_vectors(docs: DataFrame, own: dict[str, int], text: str = "text") -> np.ndarray:
     """Table of ``ROWS`` unit vectors learnt from all texts of ``docs``; zero where no word falls."""
+    rows_of_words = docs.sparkSession.sparkContext.broadcast(own)
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         draw = np.random.default_rng(7)
         place = draw.integers(0, WIDTH, (2, ROWS))
         sign = draw.choice([-1.0, 1.0], (2, ROWS))
-        row_of, total = _RowOf(), np.zeros(ROWS * WIDTH)
+        row_of, total = _RowOf(rows_of_words.value), np.zeros(ROWS * WIDTH)
         for batch in batches:
             # A gap between texts keeps them from being each other's neighbours.
             rows = [_rows(value.as_py(), row_of) for value in batch.column(0)]
@@ -91,6 +117,7 @@ def pool(rows: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 @dataclass
 class QualityModel:
+    own: dict[str, int]
     table: np.ndarray
     centre: np.ndarray
     scale: np.ndarray
@@ -131,13 +158,15 @@ def fit_quality(docs: DataFrame, labelled: DataFrame, text: str = "text") -> Qua
     The sample's pooled vectors come to the driver, so it must be bounded. A fifth of it is held back for
     the temperature. Without labels of both kinds every text gets about the share of good ones.
     """
-    table = word_vectors(docs, text)
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    own = own_rows(labelled)
+    table = word_vectors(docs, own, text)
+    shared = docs.sparkSession.sparkContext.broadcast((own, table))
 
     def pooled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row_of = _RowOf()
+        own, table = shared.value
+        row_of = _RowOf(own)
         for batch in batches:
-            found = [pool(_rows(t.as_py(), row_of), shared.value).tobytes() for t in batch.column(0)]
+            found = [pool(_rows(t.as_py(), row_of), table).tobytes() for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([zlib.crc32(f) for f in found], pa.int64()), batch.column(1), pa.array(found, pa.binary())],
                 names=["draw", "label", "pooled"])
@@ -150,9 +179,9 @@ def fit_quality(docs: DataFrame, labelled: DataFrame, text: str = "text") -> Qua
     centre, scale = (x.mean(axis=0), x.std(axis=0) + 1e-3) if len(x) else (np.zeros(4 * WIDTH), np.ones(4 * WIDTH))
     if len(set(y.tolist())) < 2:
         flat = [np.zeros((4 * WIDTH, _HIDDEN)), np.zeros(_HIDDEN), np.zeros(_HIDDEN), np.log(good / (1 - good))]
-        return QualityModel(table, centre, scale, flat, 1.0)
+        return QualityModel(own, table, centre, scale, flat, 1.0)
     held = np.arange(len(y)) % 5 == 0
-    model = QualityModel(table, centre, scale, _fit_layers(((x - centre) / scale)[~held], y[~held]), 1.0)
+    model = QualityModel(own, table, centre, scale, _fit_layers(((x - centre) / scale)[~held], y[~held]), 1.0)
     logits, truth = model.logits(x[held]), 2 * y[held] - 1
     losses = {t: np.logaddexp(0, -truth * logits / t).mean() for t in np.geomspace(0.5, 8, 40)}
     model.temperature = float(min(losses, key=losses.get))
@@ -168,7 +197,8 @@ def score_quality(docs: DataFrame, model: QualityModel, doc_id: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, row_of = shared.value, _RowOf()
+        model = shared.value
+        row_of = _RowOf(model.own)
         for batch in batches:
             pooled = np.array([pool(_rows(t.as_py(), row_of), model.table) for t in batch.column(1)])
             scores = model.probability(pooled.reshape(batch.num_rows, 4 * WIDTH))

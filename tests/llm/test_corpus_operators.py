@@ -229,6 +229,18 @@ def test_classifiers_on_held_out_labels(spark, data_root, odd, empty):
     assert {round(r.score, 6) for r in quality.score_quality(odd, flat).collect()} == {0.5}
 
 
+def test_widespread_words_have_vectors_of_their_own(spark, empty):
+    texts = ["Good good a", "good b.", "a b good", ""]
+    sample = spark.createDataFrame([(t, 1) for t in texts], "text string, label int")
+    own = quality.own_rows(sample)
+    assert own == {"good": 0, "a": 1, "b": 2, ".": 3}
+    rows = quality._rows("b unseen GOOD", quality._RowOf(own)).tolist()
+    assert rows[0] == 2 and rows[2] == 0 and rows[1] >= quality.OWN_ROWS
+    table = quality.word_vectors(sample, own)
+    assert table.shape == (quality.ROWS, quality.WIDTH) and np.flatnonzero(table.any(axis=1)).tolist() == [0, 1, 2, 3]
+    assert quality.own_rows(sample.limit(0)) == {} and not quality.word_vectors(empty, own).any()
+
+
 @pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda text: F.unhex(F.hex(F.length(text) % 3))],
                          ids=["sha256", "clashing"])
 def test_exact_duplicates_equal_grouping(odd, digest):
