@@ -7,6 +7,8 @@ gathered in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -78,6 +80,45 @@ def visitor_retention(spark: SparkSession, root: str) -> DataFrame:
     return counts.withColumn("cohort", cohort)
 
 
+# Sections of the shop that lead to an order, in this order.
+ORDER_STEPS = ("product", "cart", "checkout")
+
+
+def steps_reached(hits: DataFrame, steps: Sequence[str] = ORDER_STEPS) -> DataFrame:
+    """``visitor_id``, ``session_start`` and ``reached`` of each visit: how many of ``steps`` it takes in order.
+
+    A visit takes a step by viewing a page of that section of the site after it took the step before. Other
+    pages may lie between, and steps that come too early do not count.
+    """
+    section = F.regexp_extract("place.page_url", r"(?s)\A(?:[^/?#]*//[^/?#]*)?/([^/?#]*)", 1)
+    step = F.array_position(F.array(*(F.lit(s) for s in steps)), section)
+    views = _page_views(hits).select("visitor_id", "slot", "place", step.alias("step")).where("step > 0")
+    # Column <before>_<taken>: if a visit took <before> steps in earlier slots, where it has taken <taken> steps.
+    in_slot = Window.partitionBy("visitor_id", "slot")
+    for taken in range(1, len(steps) + 1):
+        follows = lambda before: F.lit(True) if before == taken - 1 else F.col("place") > F.col(f"{before}_{taken - 1}")
+        views = views.withColumns({
+            f"{before}_{taken}": F.min(F.when((F.col("step") == taken) & follows(before), F.col("place"))).over(in_slot)
+            for before in range(taken)})
+    after = [sum((F.col(f"{before}_{taken}").isNotNull().cast("int") for taken in range(before + 1, len(steps) + 1)),
+                 F.lit(before)) for before in range(len(steps) + 1)]
+    slots = views.groupBy("visitor_id", "slot").agg(F.max(F.array(*after)).alias("after"))
+    visits = visit_slots(timed_places(hits)).select("visitor_id", "slot", "session_start")
+    moved = F.when(F.col("after").isNotNull(), F.struct("slot", "after"))
+    return (visits.join(slots, ["visitor_id", "slot"], "left").groupBy("visitor_id", "session_start")
+            .agg(F.sort_array(F.collect_list(moved)).alias("slots"))
+            .select("visitor_id", "session_start",
+                    F.aggregate("slots", F.lit(0), lambda taken, slot: F.get(slot["after"], taken)).alias("reached")))
+
+
+def order_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, how many visits look at a product, go on to the cart and then to the checkout."""
+    visits = steps_reached(parsed_hits(spark, root))
+    return visits.groupBy(F.to_date("session_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        *(F.count_if(F.col("reached") >= taken).alias(step) for taken, step in enumerate(ORDER_STEPS, 1)))
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 
 _VISITS_SQL = HITS_CTE_SQL + """
@@ -127,3 +168,19 @@ c AS (SELECT first_date, count(DISTINCT visitor_id) AS cohort FROM f GROUP BY 1)
 SELECT first_date, CAST(dateof - first_date AS INTEGER) AS days_after, count(*) AS visitors, any_value(cohort) AS cohort
 FROM f JOIN c USING (first_date) GROUP BY 1, 2
 """
+
+ORDER_FUNNEL_SQL = _VISITS_SQL + r"""
+, p AS (
+  SELECT visitor_id, visit, regexp_extract(page_url, '^(?:[^/?#]*//[^/?#]*)?/([^/?#]*)', 1) AS section,
+         row_number() OVER (PARTITION BY visitor_id, visit ORDER BY times, n NULLS FIRST, page_url) AS i
+  FROM views
+), a AS (SELECT visitor_id, visit, min(i) AS i FROM p WHERE section = 'product' GROUP BY ALL),
+b AS (SELECT visitor_id, visit, min(p.i) AS i FROM p JOIN a USING (visitor_id, visit)
+      WHERE section = 'cart' AND p.i > a.i GROUP BY ALL),
+c AS (SELECT visitor_id, visit, min(p.i) AS i FROM p JOIN b USING (visitor_id, visit)
+      WHERE section = 'checkout' AND p.i > b.i GROUP BY ALL),
+s AS (SELECT visitor_id, visit, CAST(min(times) AS DATE) AS day FROM v GROUP BY ALL)
+SELECT day, count(*) AS visits, count(a.i) AS product, count(b.i) AS cart, count(c.i) AS checkout
+FROM s LEFT JOIN a USING (visitor_id, visit) LEFT JOIN b USING (visitor_id, visit) LEFT JOIN c USING (visitor_id, visit)
+GROUP BY day
+"""

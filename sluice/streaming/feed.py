@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.plans.feed import drop_untimed, feed_rows, names_from_lines
+from sluice.plans.feed import drop_untimed, feed_rows, judged_rows, names_from_lines
 from sluice.sources.files import scan_if_exists
 
 DEFAULT_TRIGGER = "30 minutes"
@@ -185,3 +185,53 @@ def stream_unique_hits(
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=trigger_interval)
     return writer.start()
+
+
+def _write_sorted_out(out_path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # One pass writes both kinds of lines; a batch that is replayed replaces what it wrote before.
+        (batch.withColumn("quarantined", F.col("problem").isNotNull())
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("quarantined", "dateof")
+         .parquet(f"{out_path}/batch={batch_id}"))
+
+    return write
+
+
+def stream_with_quarantine(
+    spark: SparkSession,
+    landing_path: str,
+    names_path: str,
+    out_path: str,
+    checkpoint_path: str,
+    available_now: bool = False,
+    trigger_interval: str = DEFAULT_TRIGGER,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """The feed ETL that sets lines with a problem aside instead of storing half-empty rows.
+
+    Every line that is not blank ends up either in :func:`read_accepted` or in :func:`read_quarantine`.
+    """
+    names = read_name_file(spark, names_path)
+    rows = judged_rows(read_feed_stream(spark, landing_path, max_files_per_trigger), names)
+    writer = (rows.writeStream.foreachBatch(_write_sorted_out(out_path))
+              .option("checkpointLocation", checkpoint_path))
+    writer = writer.trigger(availableNow=True) if available_now else \
+        writer.trigger(processingTime=trigger_interval)
+    return writer.start()
+
+
+def _read_sorted_out(spark: SparkSession, out_path: str, names: list[str], quarantined: bool) -> DataFrame:
+    schema = T.StructType(feed_output_schema(names).fields + [
+        T.StructField("problem", T.StringType()), T.StructField("line", T.StringType()),
+        T.StructField("batch", T.LongType()), T.StructField("quarantined", T.BooleanType())])
+    return scan_if_exists(spark, out_path, schema).where(F.col("quarantined") == quarantined)
+
+
+def read_accepted(spark: SparkSession, out_path: str, names: list[str]) -> DataFrame:
+    """The feed rows that have no problem."""
+    return _read_sorted_out(spark, out_path, names, False).select(*feed_output_schema(names).fieldNames())
+
+
+def read_quarantine(spark: SparkSession, out_path: str, names: list[str]) -> DataFrame:
+    """``line`` and ``problem`` of what was set aside, to be repaired and sent again in a new file."""
+    return _read_sorted_out(spark, out_path, names, True).select("line", "problem")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from sql_compare import assert_matches_sql
+from sql_compare import assert_matches_sql, duckdb_rows
 
 from sluice.plans import hits
 
@@ -27,3 +27,13 @@ CASES = [
 def test_hits_match_sql(spark, data_root, tables, name, query, sql):
     root = f"{data_root}/{tables}"
     assert_matches_sql(query(spark, root), sql, root)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_estimated_daily_visitors_are_close(spark, data_root, tables):
+    root = f"{data_root}/{tables}"
+    exact = dict(duckdb_rows(hits.HITS_CTE_SQL + "SELECT dateof, count(DISTINCT visitor_id) FROM hits GROUP BY 1", root))
+    rows = hits.approx_daily_visitors(spark, root).collect()
+    assert {row.dateof: row.exact_visitors for row in rows} == exact
+    # Three times the relative standard error of 0.05 that the estimate is asked for.
+    assert all(abs(row.approx_visitors - row.exact_visitors) <= 0.15 * row.exact_visitors for row in rows)
