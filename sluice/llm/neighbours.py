@@ -75,7 +75,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, shar
 
     Nearness is the Euclidean distance in double precision, ties go to the smaller id, and a query's own
     id is no neighbour of its own. Vectors that are NULL or zero, or hold NULL or non-finite components,
-    take no part; nor do rows without an id. Only vectors of equal length are compared. ``share`` is the
+    take no part; nor do rows without an id. Only vectors of equal length are compared. Rows that share an
+    id count as one, at the smallest distance of any of them. Empty tables give no rows. ``share`` is the
     part of all vectors that a query is measured against at least.
     """
     vectors, queries = _usable(vectors, vec_id, embedding), _usable(queries, vec_id, embedding)
@@ -88,7 +89,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, shar
     asked = queries.select("*", place, dealt(parts).alias("part"), every(blocks).alias("block"))
 
     def search(points: pa.Table, asked: pa.Table) -> pa.Table:
-        found: list[tuple[int, int, float]] = []
+        # All rows of an id are in one block, and so are all queries of an id with it.
+        found: dict[tuple[int, int], float] = {}
         if points.num_rows and asked.num_rows:
             ids, near, wanted = points.column("vec_id").to_numpy(), _matrix(points), _matrix(asked)
             least = math.ceil(share * len(ids)) + k + 1
@@ -96,12 +98,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, shar
                                         PrefixForest(near).candidates(wanted, least)):
                 some = some[ids[some] != own]
                 far = np.sqrt(((near[some] - query) ** 2).sum(axis=1))
-                best = np.lexsort((ids[some], far))[:k]
-                found += [(own, i, d) for i, d in zip(ids[some][best].tolist(), far[best].tolist())]
+                order = np.lexsort((ids[some], far))
+                firsts = np.unique(ids[some][order], return_index=True)[1]
+                best = order[np.sort(firsts)[:k]]
+                for i, d in zip(ids[some][best].tolist(), far[best].tolist()):
+                    found[own, i] = min(d, found.get((own, i), d))
         return pa.Table.from_pydict({
-            "query_id": pa.array([f[0] for f in found], pa.int64()),
-            "vec_id": pa.array([f[1] for f in found], pa.int64()),
-            "score": pa.array([f[2] for f in found], pa.float64())})
+            "query_id": pa.array([query for query, _ in found], pa.int64()),
+            "vec_id": pa.array([row for _, row in found], pa.int64()),
+            "score": pa.array(found.values(), pa.float64())})
 
     keys = ["width", "block", "part"]
     found = (rows.groupBy(*keys).cogroup(asked.groupBy(*keys))

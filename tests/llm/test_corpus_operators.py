@@ -330,6 +330,23 @@ def test_neighbours_reach_recall_and_skip_odd_vectors(spark):
     assert hits >= 0.9 * 300 and all(r.query_id >= 0 and r.vec_id >= 0 for r in found)
 
 
+def test_neighbours_of_ties_repeated_rows_and_empty_tables(spark):
+    # Equal vectors under different ids, rows given several times, and columns named like those of the result.
+    points = {i: [float(i % 5), 1.0] for i in range(40)}
+    rows = [(i, p, "x", -1) for i, p in points.items() for _ in range(1 + 19 * (i in (0, 5)))]
+    rows.append((7, [0.0, 1.0], "x", -1))
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, query_id string, rank long")
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id IN (0, 39)"), k=10).collect()
+    for query in (0, 39):
+        distance = {i: abs(p[0] - points[query][0]) for i, p in points.items() if i != query}
+        distance[7] = min(distance[7], points[query][0])
+        want = sorted((d, i) for i, d in distance.items())[:10]
+        own = sorted((r["rank"], r.score, r.vec_id) for r in found if r.query_id == query)
+        assert own == [(rank, *nearest) for rank, nearest in enumerate(want, 1)]
+    assert neighbours.nearest_neighbours(vectors, vectors.limit(0)).count() == 0
+    assert neighbours.nearest_neighbours(vectors.limit(0), vectors).count() == 0
+
+
 def _targets(sizes, weights, share, most):
     """Shares by weight; what is above a limit is dealt again among the others until nothing is."""
     target, open_sources, left = {}, dict(zip(sizes, weights)), share * sum(sizes.values())
