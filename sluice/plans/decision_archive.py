@@ -6,12 +6,15 @@ one task writes or reads a file whole, however many documents a day has.
 
 from __future__ import annotations
 
-import io
 import xml.etree.ElementTree as ET
+from collections.abc import Iterator
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from sluice.functions.xml_columns import (DECISION_TYPE, make_decision_reader, parse_decision,
                                           prepare_decision)
@@ -22,6 +25,9 @@ from sluice.sources.files import scan_xml
 
 DECISION_ROOT = "LinePlacementDecision"
 DOCUMENTS_PER_FILE = 5000
+DECISIONS_PER_BATCH = 500
+
+RESTORED_TYPE = T.StructType([T.StructField("day", T.DateType()), *(DECISION_TYPE[c] for c in DECISION_COLUMNS)])
 
 # What may stand before the root element; it is left out, since a file holds many documents.
 _PROLOG = r"(?s)\A(?:\s+|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
@@ -57,26 +63,37 @@ def archive_decisions(responses: DataFrame, out_path: str, documents_per_file: i
      .write.mode("overwrite").partitionBy("day", "part").text(out_path))
 
 
-def _count_file(content: bytes) -> dict[str, int]:
-    """Documents of a file, and the reason elements below their direct ``reasons`` children."""
-    documents = reasons = depth = 0
-    for event, element in ET.iterparse(io.BytesIO(content), ("start", "end")):
+def _documents(content: pa.BinaryScalar) -> Iterator[ET.Element]:
+    """The elements directly below a file's root, one by one; each is freed before the next is parsed."""
+    root, depth = None, 0
+    for event, element in ET.iterparse(pa.BufferReader(content.as_buffer()), ("start", "end")):
+        root = element if root is None else root
         depth += 1 if event == "start" else -1
         if event == "end" and depth == 1:
-            documents += 1
-            reasons += sum(1 for group in element if group.tag == "reasons"
-                           for reason in group.iter("reason"))
-            element.clear()
-    return {"documents": documents, "reasons": reasons}
+            yield element
+            root.clear()
+
+
+def _count_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents of each file, and the reason elements below their direct ``reasons`` children."""
+    for batch in batches:
+        documents, reasons = [], []
+        for content in batch["content"]:
+            counts = [sum(1 for group in document if group.tag == "reasons" for _ in group.iter("reason"))
+                      for document in _documents(content)]
+            documents.append(len(counts))
+            reasons.append(sum(counts))
+        yield pa.RecordBatch.from_arrays([batch["day"], batch["length"], pa.array(documents, pa.int64()),
+                                          pa.array(reasons, pa.int64())], ["day", "length", "documents", "reasons"])
 
 
 def archive_report(spark: SparkSession, path: str) -> DataFrame:
     """Per day, what the archive's files hold when they are parsed again."""
-    count = F.udf(_count_file, "documents long, reasons long", useArrow=True)
     files = (spark.read.format("binaryFile").load(path)
-             .select(F.col("day").cast("date").alias("day"), "length", count("content").alias("held")))
+             .select(F.col("day").cast("date").alias("day"), "length", "content")
+             .mapInArrow(_count_files, "day date, length long, documents long, reasons long"))
     return files.groupBy("day").agg(
-        F.sum("held.documents").alias("documents"), F.sum("held.reasons").alias("reasons"),
+        F.sum("documents").alias("documents"), F.sum("reasons").alias("reasons"),
         F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
 
 
@@ -87,27 +104,25 @@ def archive_decisions_xml(spark: SparkSession, root: str) -> DataFrame:
     return archive_report(spark, out)
 
 
-def _decisions_of_file(content: bytes) -> list[dict]:
-    read, decisions, depth = make_decision_reader(), [], 0
-    for event, element in ET.iterparse(io.BytesIO(content), ("start", "end")):
-        depth += 1 if event == "start" else -1
-        if event == "end" and depth == 1:
-            if element.tag == DECISION_ROOT:
-                decisions.append(read(element))
-            element.clear()
-    return decisions
+def _decisions_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The decisions in files of ``day`` and ``content``, handed on a bounded number at a time."""
+    read, schema = make_decision_reader(), to_arrow_schema(RESTORED_TYPE)
+    for batch in batches:
+        decisions = ({"day": day.as_py(), **read(document)} for day, content in zip(batch["day"], batch["content"])
+                     for document in _documents(content) if document.tag == DECISION_ROOT)
+        while some := list(islice(decisions, DECISIONS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, schema=schema)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """``day``, ``quoteId``, ``company``, ``line`` and ``reasons`` of each decision in the archive's files.
 
     Reasons may stand at any depth below their group and keep their order, which Spark's own XML reader
-    cannot express, so files are parsed element by element.
+    cannot express, so files are parsed element by element. A task holds few decisions at a time, however
+    many files it reads.
     """
-    decisions = F.udf(_decisions_of_file, T.ArrayType(DECISION_TYPE), useArrow=True)
-    return (spark.read.format("binaryFile").load(path)
-            .select(F.col("day").cast("date").alias("day"), F.explode(decisions("content")).alias("decision"))
-            .select("day", *(f"decision.{c}" for c in DECISION_COLUMNS)))
+    return (spark.read.format("binaryFile").load(path).select(F.col("day").cast("date").alias("day"), "content")
+            .mapInArrow(_decisions_of_files, RESTORED_TYPE))
 
 
 def restore_decisions(responses: DataFrame, archive_path: str, out_path: str) -> DataFrame:

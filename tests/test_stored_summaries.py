@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -140,6 +142,23 @@ def test_restored_decisions_agree_or_fail(spark, root, tmp_path):
         decision_archive.restore_decisions(responses, archive, out)
 
 
+def test_restoring_more_files_takes_no_more_memory():
+    document = "<LinePlacementDecision><quote_id>Q1</quote_id><reasons><reason><LIS>Y</LIS></reason></reasons></LinePlacementDecision>"
+    content = f"<decisions>{document * 2000}</decisions>".encode()
+
+    def peak(files):
+        batch = pa.record_batch([pa.nulls(files, pa.date32()), pa.array([content] * files)], ["day", "content"])
+        tracemalloc.start()
+        try:
+            assert sum(b.num_rows for b in decision_archive._decisions_of_files(iter([batch]))) == 2000 * files
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    peak(1)
+    assert peak(10) < 1.5 * peak(1)
+
+
 def test_archive_reads_alike_by_elements_and_by_row_tags(spark, root):
     by_line = {(row.company, row.line): row.decisions for row in
                decision_archive.archived_decisions_by_line(spark, root).collect()}
